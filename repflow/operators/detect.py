@@ -7,19 +7,22 @@ order. Times are compared in whole microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repflow.functions.timecols import to_micros
 
-SEGMENT = Window.partitionBy("session_id", "segment_id")
 SEG_KEY = ["session_id", "segment_id"]
 
+def _segment() -> WindowSpec:
+    return Window.partitionBy("session_id", "segment_id")
+
+
 
 def _merge_intervals(windows: DataFrame, gap_us: int) -> DataFrame:
     """Gaps and islands: a window joins the current run while its start is at
     most ``gap_us`` after the largest end seen so far in the segment."""
-    w = SEGMENT.orderBy("_s_us", "_e_us")
+    w = _segment().orderBy("_s_us", "_e_us")
     prev_end = F.max("_e_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev_end.isNull() | (F.col("_s_us") > prev_end + F.lit(gap_us)), 1).otherwise(0)
     return (
@@ -50,7 +53,7 @@ def merge_runs(scored: DataFrame, merge_gap_s: float = 0.6, min_run_s: float = 0
         F.count(F.lit(1)).alias("num_windows"),
     )
     kept = runs.filter(F.col("_e_us") - F.col("_s_us") >= F.lit(int(round(min_run_s * 1e6))))
-    index = F.row_number().over(SEGMENT.orderBy("start_s")) - 1
+    index = F.row_number().over(_segment().orderBy("start_s")) - 1
     return kept.select(
         *SEG_KEY,
         index.cast("int").alias("rep_index"),
@@ -96,7 +99,7 @@ def estimate_rate(samples: DataFrame, smooth_window_s: float = 0.3) -> DataFrame
     none) and the odd smoothing width ``max(3, round_half_even(s * hz))``."""
     t_us = to_micros(F.col("t_s"))
     steps = samples.select(
-        *SEG_KEY, (t_us - F.lag(t_us).over(SEGMENT.orderBy("t_s"))).alias("_dt_us")
+        *SEG_KEY, (t_us - F.lag(t_us).over(_segment().orderBy("t_s"))).alias("_dt_us")
     )
     med = F.percentile(F.when(F.col("_dt_us") > 0, F.col("_dt_us")), F.lit(0.5))
     rates = steps.groupBy(*SEG_KEY).agg(med.alias("_med_us"))
@@ -120,7 +123,7 @@ def smooth(samples: DataFrame, rates: DataFrame, value_col: str = "tof_mm",
     """
     widths = sorted({int(r[0]) for r in rates.select("smooth_rows").distinct().collect()})
     data = samples.join(rates.select(*SEG_KEY, "smooth_rows"), SEG_KEY, "left")
-    order = SEGMENT.orderBy("t_s")
+    order = _segment().orderBy("t_s")
     value = None
     for w in widths:
         h = (w - 1) // 2
@@ -139,13 +142,13 @@ def find_minima(marked: DataFrame, min_depth_mm: float = 80.0) -> DataFrame:
     Smoothed values are compared rounded to 9 decimals, so both ends of a
     flat valley qualify; the first and last rows of a segment never do.
     """
-    order = SEGMENT.orderBy("t_s")
+    order = _segment().orderBy("t_s")
     r = F.round(F.col("tof_smooth"), 9)
     prev, nxt = F.lag(r).over(order), F.lead(r).over(order)
     base = marked.select(
         *SEG_KEY, "t_s", "tof_smooth", "active",
         r.alias("_r"), prev.alias("_prev"), nxt.alias("_next"),
-        F.percentile(F.col("tof_mm"), F.lit(0.9)).over(SEGMENT).alias("baseline_mm"),
+        F.percentile(F.col("tof_mm"), F.lit(0.9)).over(_segment()).alias("baseline_mm"),
     )
     depth = F.col("baseline_mm") - F.col("tof_smooth")
     is_min = (

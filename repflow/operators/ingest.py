@@ -24,7 +24,11 @@ from repflow.functions.jsonbody import (
 from repflow.functions.text import strip_unicode
 
 FRIEND_STATUSES = ["pending", "accepted", "denied", "cancelled"]
-ORDER_KEY = F.struct(F.col("ts"), F.col("req_id"))
+
+
+def order_key() -> Column:
+    """Call order: time, then request id."""
+    return F.struct(F.col("ts"), F.col("req_id"))
 
 
 def unique_calls(api_requests: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def calls_to(api_requests: DataFrame, method: str, route_regex: str) -> DataFram
 
 def _first_per(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Mark the earliest row (by ``(ts, req_id)``) of each key group with ``flag``."""
-    winners = df.groupBy(*keys).agg(F.min(ORDER_KEY).getField("req_id").alias("_win"))
+    winners = df.groupBy(*keys).agg(F.min(order_key()).getField("req_id").alias("_win"))
     return df.join(winners, keys, "left").withColumn(
         flag, F.coalesce(F.col("_win") == F.col("req_id"), F.lit(False))
     ).drop("_win")
@@ -49,15 +53,21 @@ def _first_per(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 # -- rep submissions ------------------------------------------------------------------
 
-def attribute_submissions(calls: DataFrame, device_tokens: DataFrame) -> DataFrame:
+def attribute_submissions(calls: DataFrame, device_tokens: DataFrame,
+                          at_call_time: bool = False) -> DataFrame:
     """A logged-in call belongs to its user; otherwise the trimmed device
-    token's SHA-256 must match a registered token."""
+    token's SHA-256 must match a registered token (registered no later than
+    the call when ``at_call_time``)."""
     token = strip_unicode("device_token")
     owners = device_tokens.select(F.col("token_hash").alias("_hash"),
-                                  F.col("user_id").alias("_owner"))
+                                  F.col("user_id").alias("_owner"),
+                                  F.col("created_at").alias("_registered"))
     keyed = calls.withColumn("_tok", token).withColumn(
         "_hash_in", F.when(F.col("user_id") <= 0, F.sha2(F.col("_tok"), 256)))
-    joined = keyed.join(owners, keyed["_hash_in"] == owners["_hash"], "left")
+    cond = keyed["_hash_in"] == owners["_hash"]
+    if at_call_time:
+        cond = cond & (owners["_registered"] <= keyed["ts"])
+    joined = keyed.join(owners, cond, "left")
     logged_in = F.col("user_id") > 0
     outcome = (
         F.when(logged_in, F.lit("ok"))
@@ -91,10 +101,11 @@ def validate_rep_payloads(calls: DataFrame) -> DataFrame:
     )
 
 
-def ingest_reps(calls: DataFrame, device_tokens: DataFrame) -> DataFrame:
+def ingest_reps(calls: DataFrame, device_tokens: DataFrame, at_call_time: bool = False
+                ) -> DataFrame:
     """Outcome per submission: attribution rejection, else payload rejection,
     else ``created`` with the values to append."""
-    attributed = attribute_submissions(calls, device_tokens)
+    attributed = attribute_submissions(calls, device_tokens, at_call_time)
     checked = validate_rep_payloads(calls.select("req_id", "body")).select(
         "req_id", "reps", "source", "scope", F.col("outcome").alias("_payload"))
     joined = attributed.join(checked, "req_id", "left")
@@ -283,7 +294,8 @@ def append_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 REQUEST_ROUTE = r"^/api/friends/requests/([^/]+)(/accept|/deny)?$"
 
 
-def resolve_friend_requests(calls: DataFrame, requests: DataFrame) -> DataFrame:
+def resolve_friend_requests(calls: DataFrame, requests: DataFrame, at_call_time: bool = False
+                            ) -> DataFrame:
     """Accept, deny (receiver) and cancel (sender) of pending requests.
 
     The first authorised call on a pending request wins; later ones find it
@@ -299,16 +311,20 @@ def resolve_friend_requests(calls: DataFrame, requests: DataFrame) -> DataFrame:
     base = calls.withColumn("action", action).withColumn(
         "request_id", F.when(parsed > 0, parsed))
     reqs = requests.select(
-        F.col("id").alias("request_id"), F.col("sender_user_id").alias("_sender"),
-        F.col("receiver_user_id").alias("_receiver"), F.col("status").alias("_status"))
-    joined = base.join(reqs, "request_id", "left")
+        F.col("id").alias("_rid"), F.col("sender_user_id").alias("_sender"),
+        F.col("receiver_user_id").alias("_receiver"), F.col("status").alias("_status"),
+        F.col("created_at").alias("_made"))
+    cond = base["request_id"] == reqs["_rid"]
+    if at_call_time:
+        cond = cond & (reqs["_made"] <= base["ts"])
+    joined = base.join(reqs, cond, "left").drop("_rid", "_made")
     role_ok = F.when(F.col("action") == "cancel", F.col("_sender") == F.col("user_id")).otherwise(
         F.col("_receiver") == F.col("user_id"))
     eligible = (F.col("user_id") != 0) & F.col("request_id").isNotNull() & F.col(
         "_status").isNotNull() & role_ok & (F.col("_status") == "pending")
     marked = joined.withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
     winners = marked.filter("_eligible").groupBy("request_id").agg(
-        F.min(ORDER_KEY).getField("req_id").alias("_win"))
+        F.min(order_key()).getField("req_id").alias("_win"))
     full = marked.join(winners, "request_id", "left")
     wins = F.col("_win") == F.col("req_id")
     done = {"accept": "accepted", "deny": "denied", "cancel": "cancelled"}
@@ -355,7 +371,7 @@ def add_friendships(friendships: DataFrame, resolved: DataFrame) -> DataFrame:
         )).alias("_e"), "ts", "req_id",
     ).select("_e.user_id", "_e.friend_user_id", "ts", "req_id")
     first = both.groupBy("user_id", "friend_user_id").agg(
-        F.min(ORDER_KEY).getField("ts").alias("created_at"))
+        F.min(order_key()).getField("ts").alias("created_at"))
     new = first.join(friendships.select("user_id", "friend_user_id"),
                      ["user_id", "friend_user_id"], "left_anti")
     return friendships.unionByName(new)
@@ -364,8 +380,8 @@ def add_friendships(friendships: DataFrame, resolved: DataFrame) -> DataFrame:
 FRIEND_ROUTE = r"^/api/friends/([^/]+)$"
 
 
-def remove_friendships(calls: DataFrame, users: DataFrame, friendships: DataFrame
-                       ) -> tuple[DataFrame, DataFrame]:
+def remove_friendships(calls: DataFrame, users: DataFrame, friendships: DataFrame,
+                       at_call_time: bool = False) -> tuple[DataFrame, DataFrame]:
     """Unfriend by name: delete both directions between caller and the named user.
 
     Returns ``(outcomes, new friendships)``. The first call on a pair that has
@@ -377,13 +393,18 @@ def remove_friendships(calls: DataFrame, users: DataFrame, friendships: DataFram
     targets = users.select(F.col("username").alias("_name"), F.col("id").alias("_target"))
     named = base.join(targets, "_name", "left")
     named = named.select("*", *_pair(F.col("user_id"), F.col("_target")))
-    edge_pairs = friendships.select(*_pair(F.col("user_id"), F.col("friend_user_id"))).distinct(
-    ).withColumn("_has_edge", F.lit(True))
+    edge_pairs = friendships.select(*_pair(F.col("user_id"), F.col("friend_user_id")),
+                                    "created_at").groupBy("_lo", "_hi").agg(
+        F.min("created_at").alias("_edge_at"))
     full = named.join(edge_pairs, ["_lo", "_hi"], "left")
+    has_edge = F.col("_edge_at").isNotNull()
+    if at_call_time:
+        has_edge = has_edge & (F.col("_edge_at") <= F.col("ts"))
+    full = full.withColumn("_has_edge", F.when(has_edge, F.lit(True)))
     eligible = (F.col("user_id") != 0) & (F.col("_name") != "") & F.col("_has_edge").isNotNull()
     marked = full.withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
     winners = marked.filter("_eligible").groupBy("_lo", "_hi").agg(
-        F.min(ORDER_KEY).getField("req_id").alias("_win"))
+        F.min(order_key()).getField("req_id").alias("_win"))
     judged = marked.join(winners, ["_lo", "_hi"], "left")
     outcome = (
         F.when(F.col("user_id") == 0, F.lit("not logged in"))
@@ -419,7 +440,7 @@ def erase_users(calls: DataFrame, tables: dict[str, DataFrame]
     users = tables["users"]
     asked = calls.filter(F.col("user_id") > 0)
     known = asked.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    firsts = known.groupBy("user_id").agg(F.min(ORDER_KEY).getField("req_id").alias("_win"))
+    firsts = known.groupBy("user_id").agg(F.min(order_key()).getField("req_id").alias("_win"))
     outcome = calls.join(firsts, "user_id", "left").select(
         "req_id", "user_id",
         F.when(F.col("user_id") <= 0, F.lit("not logged in"))

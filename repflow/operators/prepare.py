@@ -9,16 +9,22 @@ on ``session_id, segment_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repflow.functions.timecols import to_micros
 from repflow.schemas import CHANNELS
 
-SESSION = Window.partitionBy("session_id")
-SEGMENT = Window.partitionBy("session_id", "segment_id")
 _DOUBLES = ["device_ts_s", *CHANNELS]
 
+def _session() -> WindowSpec:
+    return Window.partitionBy("session_id")
+
+
+def _segment() -> WindowSpec:
+    return Window.partitionBy("session_id", "segment_id")
+
+
 
 def session_markers(events: DataFrame) -> DataFrame:
     """Per recording: the last numeric baseline lock and the first recording start.
@@ -79,7 +85,7 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     order = [F.col("device_ts_s").asc()] + [
         F.col(c).asc_nulls_last() for c in ["host_ts", *CHANNELS]
     ]
-    w = SESSION.orderBy(*order)
+    w = _session().orderBy(*order)
     prev = F.lag("device_ts_s").over(w)
     return (
         samples.withColumn("_prev_ts", prev)
@@ -90,9 +96,9 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
 
 def add_time_axis(samples: DataFrame) -> DataFrame:
     """``t_s`` since the session's first sample; ``dt_s`` gap to the previous one."""
-    w = SESSION.orderBy("device_ts_s")
+    w = _session().orderBy("device_ts_s")
     return samples.withColumn(
-        "t_s", F.col("device_ts_s") - F.min("device_ts_s").over(SESSION)
+        "t_s", F.col("device_ts_s") - F.min("device_ts_s").over(_session())
     ).withColumn("dt_s", F.col("device_ts_s") - F.lag("device_ts_s").over(w))
 
 
@@ -106,7 +112,7 @@ def split_segments(samples: DataFrame, max_gap_s: float | None = 1.0) -> DataFra
         seg = F.lit(0).cast("bigint")
     else:
         opens = F.when(F.col("dt_s") > F.lit(float(max_gap_s)), 1).otherwise(0)
-        w = SESSION.orderBy("device_ts_s").rowsBetween(Window.unboundedPreceding, 0)
+        w = _session().orderBy("device_ts_s").rowsBetween(Window.unboundedPreceding, 0)
         seg = F.sum(opens).over(w).cast("bigint")
     cols = [c for c in samples.columns if c != "session_id"]
     return samples.withColumn("segment_id", seg).select("session_id", "segment_id", *cols)
@@ -129,13 +135,13 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
     if not sample_hz or sample_hz <= 0:
         return samples
     hz = float(sample_hz)
-    order = SEGMENT.orderBy("t_s")
+    order = _segment().orderBy("t_s")
     base = (
         samples.withColumn("_t_us", to_micros(F.col("t_s")))
-        .withColumn("_t0", F.min("t_s").over(SEGMENT))
-        .withColumn("_t0_us", F.min("_t_us").over(SEGMENT))
-        .withColumn("_n", F.count(F.lit(1)).over(SEGMENT))
-        .withColumn("_host0", F.min_by("host_ts", "t_s").over(SEGMENT))
+        .withColumn("_t0", F.min("t_s").over(_segment()))
+        .withColumn("_t0_us", F.min("_t_us").over(_segment()))
+        .withColumn("_n", F.count(F.lit(1)).over(_segment()))
+        .withColumn("_host0", F.min_by("host_ts", "t_s").over(_segment()))
         .withColumn("_prev_us", F.lag("_t_us").over(order))
     )
     tick = lambda k: F.round((F.col("_t0") + k / F.lit(hz)) * F.lit(1_000_000.0)).cast("bigint")
@@ -161,9 +167,9 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
         F.col("_p.grid").alias("_grid"),
     ).drop("_p")
 
-    fwd = SEGMENT.orderBy("_g_us").rowsBetween(Window.unboundedPreceding, 0)
-    bwd = SEGMENT.orderBy(F.col("_g_us").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    pos = F.row_number().over(SEGMENT.orderBy("_g_us"))
+    fwd = _segment().orderBy("_g_us").rowsBetween(Window.unboundedPreceding, 0)
+    bwd = _segment().orderBy(F.col("_g_us").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    pos = F.row_number().over(_segment().orderBy("_g_us"))
     with_pos = exploded.withColumn("_pos", pos)
 
     filled = []
@@ -206,7 +212,7 @@ def add_magnitudes(samples: DataFrame) -> DataFrame:
 
 def add_deltas(samples: DataFrame) -> DataFrame:
     """First differences within a segment; 0 on the first row or a missing operand."""
-    w = SEGMENT.orderBy("t_s")
+    w = _segment().orderBy("t_s")
     out = samples
     for c in ["tof_mm", "a_mag", "g_mag"]:
         out = out.withColumn(f"{c}_diff", F.coalesce(F.col(c) - F.lag(c).over(w), F.lit(0.0)))

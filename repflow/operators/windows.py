@@ -11,15 +11,18 @@ shuffled again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repflow.functions.timecols import to_micros
 from repflow.schemas import FEATURE_CHANNELS, FEATURE_STATS, feature_names
 
-SEGMENT = Window.partitionBy("session_id", "segment_id")
 WINDOW_KEY = ["session_id", "segment_id", "window_start_s"]
 
+def _segment() -> WindowSpec:
+    return Window.partitionBy("session_id", "segment_id")
+
+
 
 def resolve_baselines(samples: DataFrame, markers: DataFrame) -> DataFrame:
     """Reference distance per segment: the session's locked baseline, else the
@@ -52,8 +55,8 @@ def assign_windows(samples: DataFrame, window_s: float = 2.0, step_s: float = 0.
     base = samples.select(
         "session_id", "segment_id", "t_s", *keep,
         t_us.alias("_t_us"),
-        F.min(t_us).over(SEGMENT).alias("_t0_us"),
-        F.max(t_us).over(SEGMENT).alias("_t1_us"),
+        F.min(t_us).over(_segment()).alias("_t0_us"),
+        F.max(t_us).over(_segment()).alias("_t1_us"),
     )
     u = F.col("_t_us") - F.col("_t0_us")
     span = F.col("_t1_us") - F.col("_t0_us")

@@ -337,4 +337,4 @@ def live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     boards = spark.read.parquet(f"{base}/out/boards")
     newest = boards.agg(F.max("batch_id")).first()[0]
     return boards.filter(F.col("batch_id") == newest).select(*L.BOARD_COLUMNS).orderBy(
-        *L.BOARD_ORDER)
+        *L.board_order())
