@@ -116,7 +116,7 @@ def balance_weights(train: DataFrame) -> DataFrame:
     return train.select(*KEY, "label_pushup", weight_column(counts).alias("weight"))
 
 
-def fit_classifier(train: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> DataFrame:
+def fit_classifier(train: DataFrame, max_iter: int = 300, tol: float = 1e-9) -> DataFrame:
     """Fit the balanced, L2-regularised logistic regression; returns the model table."""
     spark = train.sparkSession
     counts = class_counts(train)
@@ -219,7 +219,7 @@ def _ratios(counts: DataFrame) -> DataFrame:
     )
 
 
-def leave_one_session_out(train: DataFrame, max_iter: int = 500, parallelism: int = 8,
+def leave_one_session_out(train: DataFrame, max_iter: int = 300, parallelism: int = 8,
                           fold_col: str = "session_id") -> DataFrame:
     """For each fold value (default: each recording), fit on the others and
     report metrics of the held-out rows (label 1 when probability > 0.5).
