@@ -62,7 +62,8 @@ def assign_windows(samples: DataFrame, window_s: float = 2.0, step_s: float = 0.
     span = F.col("_t1_us") - F.col("_t0_us")
     last_k = F.when(span >= w_us, F.floor((span - w_us) / F.lit(s_us)))
     k_lo = F.greatest(F.lit(0).cast("bigint"), F.floor((u - w_us) / F.lit(s_us)) + 1)
-    k_hi = F.least(F.floor(u / F.lit(s_us)), last_k)
+    # least() skips NULLs, so a segment too short for any window must stay NULL explicitly.
+    k_hi = F.when(last_k.isNotNull(), F.least(F.floor(u / F.lit(s_us)), last_k))
     ranged = base.withColumn("_k_lo", k_lo.cast("bigint")).withColumn("_k_hi", k_hi.cast("bigint"))
     # sequence(a, b) counts down when b < a, so empty ranges are dropped first.
     ranged = ranged.filter(F.col("_k_hi").isNotNull() & (F.col("_k_hi") >= F.col("_k_lo")))
