@@ -14,11 +14,11 @@ import sys
 from collections import deque
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repflow.operators.keyed import sorted_scan
+from repflow.operators.keyed import carry_last, previous_value, sorted_scan
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,15 +53,22 @@ def auth_attempts(api_requests: DataFrame) -> DataFrame:
         F.unix_micros("ts").alias("ts_us"))
 
 
-def with_episodes(attempts: DataFrame, window_s: float = WINDOW_S) -> DataFrame:
-    """Number each address's attempts into episodes split at pauses >= window."""
+def with_episodes(attempts: DataFrame, window_s: float = WINDOW_S,
+                  chunk_us: int = 3_600_000_000) -> DataFrame:
+    """Number each address's attempts into episodes split at pauses >= window.
+
+    The previous attempt time and the episode start are both found with
+    two-level scans over hour-long chunks, so a busy address is not sorted
+    by one task. Attempts at the same time are ordered by ``req_id``.
+    """
     w_us = int(round(window_s * 1e6))
-    order = Window.partitionBy("addr_key").orderBy("ts_us", "req_id")
-    gap = F.col("ts_us") - F.lag("ts_us").over(order)
-    starts = F.when(gap.isNull() | (gap >= w_us), F.col("ts_us"))
-    episode = F.last(starts, ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, 0))
-    return attempts.withColumn("episode", episode)
+    order = ["ts_us", "req_id"]
+    with_prev = previous_value(attempts, "addr_key", order, "_prev_us", chunk_us)
+    starts = F.when(F.col("_prev_us").isNull() | (F.col("ts_us") - F.col("_prev_us") >= w_us),
+                    F.col("ts_us"))
+    marked = with_prev.withColumn("_start", starts)
+    episodes = carry_last(marked, "addr_key", order, "_start", "episode", chunk_us)
+    return episodes.drop("_prev_us", "_start")
 
 
 def make_step(limit: int = LIMIT, window_s: float = WINDOW_S):

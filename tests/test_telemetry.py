@@ -202,3 +202,21 @@ def test_capture_line_format(spark):
     got = {r.seq: r.csv_line for r in T.capture_lines(df).collect()}
     assert got[1] == "2026-01-01T00:00:00.001500,1.500,400.00,0.1235,nan,0.0000,0.0000,0.0000,-inf"
     assert got[2] == "2026-01-01T00:00:00,2.000,1.00,0.0000,0.0000,0.0000,0.0000,0.0000,0.0000"
+
+
+def test_chunked_smoothing_matches_one_pass(spark):
+    rnd = random.Random(9)
+    tofs = [-1.0 if rnd.random() < 0.1 else rnd.uniform(100, 500) for _ in range(400)]
+    tofs[:5] = [-1.0] * 5
+    df = readings_df(spark, tofs)
+    chunked = {r.seq: r.tof_smooth for r in T.smooth_readings(df, chunk_ms=700).collect()}
+    s, want = None, {}
+    for i, v in enumerate(tofs):
+        if v != -1.0:
+            s = v if s is None else 0.3 * v + 0.7 * s
+        want[1000 + i] = s
+    assert chunked.keys() == want.keys()
+    for k, v in want.items():
+        assert (chunked[k] is None) == (v is None)
+        if v is not None:
+            assert chunked[k] == pytest.approx(v, rel=1e-12)
