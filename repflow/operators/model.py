@@ -116,7 +116,7 @@ def balance_weights(train: DataFrame) -> DataFrame:
     return train.select(*KEY, "label_pushup", weight_column(counts).alias("weight"))
 
 
-def fit_classifier(train: DataFrame, max_iter: int = 300, tol: float = 1e-9) -> DataFrame:
+def fit_classifier(train: DataFrame, max_iter: int = 300, tol: float = 1e-8) -> DataFrame:
     """Fit the balanced, L2-regularised logistic regression; returns the model table."""
     spark = train.sparkSession
     counts = class_counts(train)

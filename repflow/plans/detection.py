@@ -21,8 +21,9 @@ PRED = "pred_label"
 
 
 def _stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    prepared = prepare_samples_stored(spark, data_dir)
-    windows = window_features_stored(spark, data_dir, prepared)
+    """Prepared samples and windows, stored as Parquet for this job's reuse."""
+    prepared = prepare_samples_stored(spark, data_dir, csv=False)
+    windows = window_features_stored(spark, data_dir, prepared, csv=False)
     return prepared, windows
 
 

@@ -88,14 +88,16 @@ def prepare_plan(samples: DataFrame, events: DataFrame, sample_hz: float = SAMPL
     return out.select(*PREPARED_COLUMNS)
 
 
-def prepare_samples_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                           ) -> DataFrame:
-    """Run the cleaning job, store the result as Parquet and CSV, return the stored table."""
+def prepare_samples_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           csv: bool = True) -> DataFrame:
+    """Run the cleaning job, store the result as Parquet (and CSV unless ``csv``
+    is False), and return the stored table for reuse."""
     out_dir = out_dir or workspace_path(spark, "prepared_samples")
     prepared = prepare_plan(load_samples(spark, data_dir), load_device_events(spark, data_dir))
     parquet_path = write_stage(prepared, f"{out_dir}/samples.parquet", "parquet")
     stored = read_stage(spark, parquet_path)
-    write_stage(stored, f"{out_dir}/samples.csv", "csv")
+    if csv:
+        write_stage(stored, f"{out_dir}/samples.csv", "csv")
     return stored
 
 
@@ -115,13 +117,15 @@ def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_features_stored(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, csv: bool = True) -> DataFrame:
     """Build the window feature table from the stored prepared samples and store it."""
-    prepared = prepared if prepared is not None else prepare_samples_stored(spark, data_dir)
+    if prepared is None:
+        prepared = prepare_samples_stored(spark, data_dir, csv=csv)
     windows = W.build_windows(prepared, session_markers(spark, data_dir))
     out_dir = out_dir or workspace_path(spark, "windows")
     path = write_stage(windows, f"{out_dir}/windows.parquet", "parquet")
-    write_stage(spark.read.parquet(path), f"{out_dir}/windows.csv", "csv")
+    if csv:
+        write_stage(spark.read.parquet(path), f"{out_dir}/windows.csv", "csv")
     return spark.read.parquet(path)
 
 
