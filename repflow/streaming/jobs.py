@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from repflow.functions.timecols import window_cutoff
 from repflow.operators import ingest as I
 from repflow.operators import limiter as Z
 from repflow.operators import social as L
@@ -310,19 +311,40 @@ def stream_ingest_rep_submissions(spark: SparkSession, data_dir: str) -> DataFra
 
 def leaderboard_stream(spark: SparkSession, reps: DataFrame, users: DataFrame, tokens: DataFrame,
                        out: str, checkpoint: str, window: str = "month"):
-    """Store each batch of submissions under its id, then recompute and
-    publish the board at the newest submission time seen so far."""
-    schema = reps.schema
+    """Store each batch under its id, then recompute and publish the board at
+    the newest submission time seen so far.
+
+    Submissions are stored partitioned by UTC day, and each batch also stores
+    its distinct (user, day) pairs and its newest time. The board then reads
+    only the days the window can reach (partition pruning) for totals and the
+    compact day table for streaks, so a batch costs about a month of rows plus
+    user-days, not the whole history.
+    """
+    stored_schema = T.StructType([*reps.schema.fields, T.StructField("day", T.DateType())])
 
     def sink(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        _write_batch(df, f"{out}/rep_sessions", batch_id)
-        everything = session.read.schema(schema).parquet(f"{out}/rep_sessions")
-        as_of = L.default_as_of(everything)
+        dated = df.withColumn("day", F.to_date("created_at"))
+        dated.write.mode("overwrite").partitionBy("day").parquet(
+            _batch_dir(f"{out}/rep_sessions", batch_id))
+        _write_batch(dated.select("user_id", F.col("day").alias("activity_day")).distinct(),
+                     f"{out}/active_days", batch_id)
+        _write_batch(df.agg(F.max("created_at").alias("newest")), f"{out}/newest", batch_id)
+        as_of = session.read.parquet(f"{out}/newest").agg(F.max("newest")).first()[0]
         if as_of is None:
             return
-        board = L.leaderboard(users, everything, tokens, as_of, window)
-        _write_batch(board, f"{out}/boards", batch_id)
+        cutoff = window_cutoff(as_of, window)
+        recent = session.read.schema(stored_schema).parquet(f"{out}/rep_sessions").filter(
+            F.col("day") >= F.lit(cutoff.date()))
+        totals = L.window_totals(users, recent.drop("day"), as_of, window).select(
+            "user_id", "total_reps")
+        days = session.read.parquet(f"{out}/active_days").select(
+            "user_id", "activity_day").distinct()
+        streaks = L.streaks_from_days(days.filter(F.col("activity_day") <= F.lit(as_of.date())),
+                                      as_of)
+        board = L.board_from_parts(users, totals, streaks, L.founders(tokens, as_of), as_of)
+        _write_batch(board.select(*L.BOARD_COLUMNS).orderBy(*L.board_order()),
+                     f"{out}/boards", batch_id)
 
     return _start(reps, sink, checkpoint, "live_leaderboard")
 
