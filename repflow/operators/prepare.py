@@ -144,28 +144,28 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
         .withColumn("_host0", F.min_by("host_ts", "t_s").over(_segment()))
         .withColumn("_prev_us", F.lag("_t_us").over(order))
     )
-    tick = lambda k: F.round((F.col("_t0") + k / F.lit(hz)) * F.lit(1_000_000.0)).cast("bigint")
+
+    def tick(k):
+        return F.round((F.col("_t0") + k / F.lit(hz)) * F.lit(1_000_000.0)).cast("bigint")
+
     k_lo = F.floor((F.coalesce(F.col("_prev_us"), F.col("_t_us")) - F.col("_t0_us")) * hz / 1e6)
     k_hi = F.ceil((F.col("_t_us") - F.col("_t0_us")) * hz / 1e6) + 1
-    ks = F.sequence(k_lo.cast("bigint"), k_hi.cast("bigint"))
+    k_near = F.round((F.col("_t_us") - F.col("_t0_us")) * hz / 1e6).cast("bigint")
+    on_grid = tick(k_near) == F.col("_t_us")
+    # Candidate grid indexes around this row, plus a NULL standing for the raw row itself.
+    ks = F.concat(F.sequence(k_lo.cast("bigint"), k_hi.cast("bigint")),
+                  F.array(F.lit(None).cast("bigint")))
     lower = F.coalesce(F.col("_prev_us"), F.col("_t_us") - 1)
-    # Grid points strictly between the previous raw time and this one.
-    between = F.filter(
-        F.transform(ks, lambda k: F.struct(tick(k).alias("t_us"), F.lit(False).alias("raw"),
-                                           F.lit(True).alias("grid"))),
-        lambda x: (x["t_us"] > lower) & (x["t_us"] < F.col("_t_us")),
-    )
-    on_grid = F.exists(ks, lambda k: tick(k) == F.col("_t_us"))
-    me = F.struct(F.col("_t_us").alias("t_us"), F.lit(True).alias("raw"), on_grid.alias("grid"))
-    points = F.concat(between, F.array(me))
-
     exploded = base.select(
-        "session_id", "segment_id", "_t0_us", "_n", "_host0", "host_ts", "t_s", "dt_s",
-        *_DOUBLES, F.explode(points).alias("_p"),
-    ).select(
-        "*", F.col("_p.t_us").alias("_g_us"), F.col("_p.raw").alias("_raw"),
-        F.col("_p.grid").alias("_grid"),
-    ).drop("_p")
+        "session_id", "segment_id", "_t0", "_t0_us", "_t_us", "_n", "_host0", "host_ts", "t_s",
+        "dt_s", *_DOUBLES, on_grid.alias("_on_grid"), lower.alias("_lower"),
+        F.explode(ks).alias("_k"),
+    ).withColumn("_raw", F.col("_k").isNull()).withColumn(
+        "_g_us", F.when(F.col("_raw"), F.col("_t_us")).otherwise(tick(F.col("_k")))
+    ).filter(
+        # Keep the raw row, and grid points strictly between the previous raw time and this one.
+        F.col("_raw") | ((F.col("_g_us") > F.col("_lower")) & (F.col("_g_us") < F.col("_t_us")))
+    ).withColumn("_grid", F.when(F.col("_raw"), F.col("_on_grid")).otherwise(F.lit(True)))
 
     fwd = _segment().orderBy("_g_us").rowsBetween(Window.unboundedPreceding, 0)
     bwd = _segment().orderBy(F.col("_g_us").desc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from repflow.functions.timecols import to_micros
 from repflow.schemas import FEATURE_CHANNELS, FEATURE_STATS, feature_names
 
-WINDOW_KEY = ["session_id", "segment_id", "window_start_s"]
 
 def _segment() -> WindowSpec:
     return Window.partitionBy("session_id", "segment_id")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repflow.operators import prepare as P
+from repflow.operators.detect import merge_runs
 from repflow.operators import reports as R
 from repflow.operators import windows as W
-from repflow.schemas import PREPARED_COLUMNS
+from repflow.schemas import FEATURE_CHANNELS, PREPARED_COLUMNS
 from repflow.session import workspace_path
 from repflow.sources.captures import load_device_events, load_samples
 from repflow.sources.stages import read_stage, write_stage
@@ -146,7 +147,6 @@ def build_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _channels(prepared: DataFrame) -> list[str]:
-    from repflow.schemas import FEATURE_CHANNELS
     return [c for c in FEATURE_CHANNELS if c in prepared.columns]
 
 
@@ -167,8 +167,6 @@ def example_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store prepared samples, windows and rep runs as Parquet and CSV, reload
     each from both layouts and report the row counts (they must agree)."""
-    from repflow.operators.detect import merge_runs
-
     base = workspace_path(spark, "stages")
     prepared = prepare_samples_stored(spark, data_dir, f"{base}/prepared")
     windows = window_features_stored(spark, data_dir, prepared, f"{base}/windows")
