@@ -220,3 +220,18 @@ def test_chunked_smoothing_matches_one_pass(spark):
         assert (chunked[k] is None) == (v is None)
         if v is not None:
             assert chunked[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_parallel_end_holds_match_ordered_pass(spark):
+    rnd = random.Random(21)
+    tofs, t = [], 0
+    for _ in range(600):
+        tofs.append(-1.0 if rnd.random() < 0.05 else 400.0 + rnd.choice([0, 0, 5, 40]))
+    readings = readings_df(spark, tofs)
+    cmds = commands_df(spark, [(ms, rnd.choice(["stop", " Stop ", "start", "noise"]))
+                               for ms in sorted(rnd.sample(range(0, 60000, 50), 25))])
+    fast = sorted(tuple(r) for r in T.classify_end_holds(readings, cmds, chunk_ms=3000).collect())
+    slow = sorted(tuple(r) for r in T.classify_end_holds_in_order(readings, cmds).collect())
+    assert len(fast) == len(slow) and fast
+    for a, b in zip(fast, slow):
+        assert a[:4] == b[:4] and a[4] == pytest.approx(b[4], abs=1e-9)
