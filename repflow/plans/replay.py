@@ -28,42 +28,55 @@ from repflow.plans.ingest import (
     write_snapshot,
 )
 from repflow.schemas import SOCIAL_TABLES
-from repflow.session import workspace_path
+from repflow.session import checkpoint_dir, workspace_path
 from repflow.sources.tables import load_table, load_tables
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a stage in the checkpoint folder so later kinds do not recompute it."""
+    return df.checkpoint(eager=True)
+
+
 def replay(log: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Outcome per state-changing call (``req_id, kind, outcome``) and the final tables."""
-    calls = I.unique_calls(log).cache()
+    """Outcome per state-changing call (``req_id, kind, outcome``) and the final tables.
+
+    Each kind's outcomes and the tables it changes are checkpointed before the
+    next kind runs, so the plan stays one stage deep per kind.
+    """
+    checkpoint_dir(log.sparkSession)
+    calls = _cut(I.unique_calls(log))
 
     def of(method: str, route: str) -> DataFrame:
         return calls.filter((F.col("method") == method) & F.col("route").rlike(route))
 
     users, tokens = tables["users"], tables["device_tokens"]
-    signed = I.register_users(of("POST", REGISTER_ROUTE), users)
-    users = I.append_users(users, signed)
+    signed = _cut(I.register_users(of("POST", REGISTER_ROUTE), users))
+    users = _cut(I.append_users(users, signed))
 
-    registered = I.register_tokens(I.screen_tokens(of("POST", TOKEN_ROUTE)), tokens)
-    tokens = I.append_tokens(tokens, registered)
+    registered = _cut(I.register_tokens(I.screen_tokens(of("POST", TOKEN_ROUTE)), tokens))
+    tokens = _cut(I.append_tokens(tokens, registered))
 
-    submitted = I.ingest_reps(of("POST", REPS_ROUTE), tokens, at_call_time=True)
-    reps = I.append_reps(tables["rep_sessions"], submitted)
+    submitted = _cut(I.ingest_reps(of("POST", REPS_ROUTE), tokens, at_call_time=True))
+    reps = _cut(I.append_reps(tables["rep_sessions"], submitted))
 
     friendships, requests = tables["friendships"], tables["friend_requests"]
-    asked = I.submit_friend_requests(of("POST", FRIENDS_ROUTE), users, friendships, requests)
-    requests = I.append_requests(requests, asked)
+    asked = _cut(I.submit_friend_requests(of("POST", FRIENDS_ROUTE), users, friendships,
+                                          requests))
+    requests = _cut(I.append_requests(requests, asked))
 
     resolve_calls = of("POST", RESOLVE_POST_ROUTE).unionByName(of("DELETE", RESOLVE_DELETE_ROUTE))
-    resolved = I.resolve_friend_requests(resolve_calls, requests, at_call_time=True)
-    requests = I.apply_resolutions(requests, resolved)
-    friendships = I.add_friendships(friendships, resolved)
+    resolved = _cut(I.resolve_friend_requests(resolve_calls, requests, at_call_time=True))
+    requests = _cut(I.apply_resolutions(requests, resolved))
+    friendships = _cut(I.add_friendships(friendships, resolved))
 
     unfriend = of("DELETE", I.FRIEND_ROUTE).filter(~F.col("route").rlike(RESOLVE_DELETE_ROUTE))
     removed, friendships = I.remove_friendships(unfriend, users, friendships, at_call_time=True)
+    removed, friendships = _cut(removed), _cut(friendships)
 
     current = {**tables, "users": users, "device_tokens": tokens, "rep_sessions": reps,
                "friendships": friendships, "friend_requests": requests}
     erased, final = I.erase_users(of("DELETE", PROFILE_ROUTE), current)
+    final = {name: _cut(df) for name, df in final.items()}
 
     outcomes = None
     for kind, df in [("register", signed), ("device_token", registered), ("reps", submitted),
