@@ -12,6 +12,7 @@ from repflow.schemas import TABLES
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+# Request bodies, including the broken ones, are made up for the test.
 @pytest.mark.parametrize("body,ok,reps", [
     ('{"reps": 5}', True, 5),
     ('  {"reps": 5} trailing text', True, 5),
@@ -60,11 +61,13 @@ def outcomes(df):
 
 
 def test_token_hash_matches_known_value(spark):
+    # "test-token" is a made-up token for the test.
     got = spark.range(1).select(F.sha2(F.lit("test-token"), 256)).first()[0]
     assert got == "4c5dc9b7708905f77f5e5d16316b5dfb425e68cb326dcd55a860e90a7707031e"
 
 
 def test_rep_submissions(spark):
+    # Tokens and bodies below, broken ones included, are made up for the test.
     tokens = table(spark, "device_tokens", [
         (1, 7, "4c5dc9b7708905f77f5e5d16316b5dfb425e68cb326dcd55a860e90a7707031e", T0)])
     calls = log(spark, [
@@ -105,6 +108,7 @@ def test_sign_ups(spark):
 
 
 def test_device_tokens(spark):
+    # Device tokens below are made up for the test.
     good = "AbcdefGhijklmnop12"
     existing = table(spark, "device_tokens", [(1, 9, None, T0)]).withColumn(
         "token_hash", F.sha2(F.lit("OwnedByNineXXXXX1"), 256))
