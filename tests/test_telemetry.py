@@ -235,3 +235,18 @@ def test_parallel_end_holds_match_ordered_pass(spark):
     assert len(fast) == len(slow) and fast
     for a, b in zip(fast, slow):
         assert a[:4] == b[:4] and a[4] == pytest.approx(b[4], abs=1e-9)
+
+
+def test_chunked_stillness_checks_match_ordered_pass(spark):
+    rnd = random.Random(33)
+    tofs = [-1.0 if rnd.random() < 0.05 else 400.0 + rnd.choice([0, 1, 3, 30])
+            for _ in range(500)]
+    rows = [("d1", T0, 1000 + i, i * 100 + rnd.choice([0, 0, 0, 1700]) * (i % 37 == 0),
+             float(v), None, 0.1, 0.1, 0.1, 0.1, 0.1) for i, v in enumerate(tofs)]
+    readings = spark.createDataFrame(rows, TABLES["readings"])
+    fast = sorted(tuple(r) for r in T.lock_baselines_chunked(readings, chunk_ms=3000).collect())
+    slow = sorted(tuple(r) for r in T.lock_baselines_in_order(readings).collect())
+    assert len(fast) == len(slow) > 5
+    for a, b in zip(fast, slow):
+        assert a[:3] == b[:3] and a[4] == b[4]
+        assert a[3] == pytest.approx(b[3], abs=1e-9)
