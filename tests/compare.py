@@ -10,6 +10,14 @@ import os
 import duckdb
 
 
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table exports."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

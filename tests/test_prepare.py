@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from compare import assert_same
+from compare import assert_same, data_root
 from repflow.functions.text import recording_id
 from repflow.operators import prepare as P
 from repflow.plans import sensor, sensor_sql
@@ -154,7 +154,6 @@ STEP_SQL = {
 @pytest.mark.parametrize("name", sorted(STEP_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_steps_match_reference_sql(spark, name, folder):
-    from conftest import data_root
     data_dir = os.path.join(data_root(), folder)
     assert assert_same(getattr(sensor, name)(spark, data_dir), data_dir, STEP_SQL[name]) >= 0
 

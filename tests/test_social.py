@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_same
+from compare import assert_same, data_root
 from repflow.functions.timecols import month_cutoff, window_cutoff
 from repflow.operators import social as L
 from repflow.plans import social, social_sql
@@ -96,7 +96,6 @@ ORDERED = {"founders", "global_leaderboard", "friends_leaderboard", "leaderboard
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_match_reference_sql(spark, name, folder):
-    from conftest import data_root
     data_dir = os.path.join(data_root(), folder)
     assert assert_same(getattr(social, name)(spark, data_dir), data_dir, SQL[name],
                        ordered=name in ORDERED) > 0
