@@ -99,3 +99,14 @@ def test_jobs_match_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     assert assert_same(getattr(social, name)(spark, data_dir), data_dir, SQL[name],
                        ordered=name in ORDERED) > 0
+
+
+def test_feed_control_escapes_use_lower_case_hex(spark):
+    # Usernames with control characters are made up for the test.
+    board = spark.createDataFrame([("a\x1fb\x1f", 1, 0, False), ("c\\u001Fd", 1, 0, False)],
+                                  "username string, total_reps bigint, streak_days int, "
+                                  "is_founder boolean")
+    got = [r.json for r in L.feed_json(board).collect()]
+    assert got[0].startswith('{"username":"a\\u001fb\\u001f"')
+    assert got[1].startswith('{"username":"c\\\\u001Fd"')
+    assert [json.loads(g)["username"] for g in got] == ["a\x1fb\x1f", "c\\u001Fd"]
