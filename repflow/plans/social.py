@@ -95,3 +95,22 @@ def export_leaderboard_feed(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or workspace_path(spark, "feeds", "leaderboard")
     lines.orderBy("position").select("json").write.mode("errorifexists").text(out_dir)
     return lines.orderBy("position")
+
+
+def export_profile_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Write every profile card as one JSON line and return ``(username, json)``."""
+    cards = L.profile_json(user_profiles(spark, data_dir)).select("username", "json")
+    out_dir = out_dir or workspace_path(spark, "feeds", "profiles")
+    cards.orderBy("username").select("json").write.mode("errorifexists").text(out_dir)
+    return cards
+
+
+def export_friends_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Write every user's friends page as one JSON line and return ``(user_id, json)``."""
+    t = load_tables(spark, data_dir, "users", "friendships", "friend_requests")
+    pages = L.friends_json(t["users"], t["friendships"], t["friend_requests"])
+    out_dir = out_dir or workspace_path(spark, "feeds", "friends")
+    pages.orderBy("user_id").select("json").write.mode("errorifexists").text(out_dir)
+    return pages

@@ -110,3 +110,17 @@ def test_feed_control_escapes_use_lower_case_hex(spark):
     assert got[0].startswith('{"username":"a\\u001fb\\u001f"')
     assert got[1].startswith('{"username":"c\\\\u001Fd"')
     assert [json.loads(g)["username"] for g in got] == ["a\x1fb\x1f", "c\\u001Fd"]
+
+
+def test_friends_page_json(spark):
+    t = dt.datetime(2026, 1, 2, 3, 4, 5, 678000, tzinfo=UTC)
+    users = spark.createDataFrame([(1, "ann", t), (2, "bo b", t), (3, "cy", t)], TABLES["users"])
+    friendships = spark.createDataFrame([(1, 3, t), (3, 1, t)], TABLES["friendships"])
+    requests = spark.createDataFrame([(7, 2, 1, "pending", t, None),
+                                      (8, 1, 3, "accepted", t, t)], TABLES["friend_requests"])
+    docs = {r.user_id: r.json for r in L.friends_json(users, friendships, requests).collect()}
+    assert docs[1] == ('{"friends":[{"username":"cy"}],"incomingRequests":[{"id":7,'
+                       '"username":"bo b","createdAt":"2026-01-02T03:04:05Z"}],'
+                       '"outgoingRequests":[]}')
+    assert json.loads(docs[2]) == {"friends": [], "incomingRequests": [], "outgoingRequests": [
+        {"id": 7, "username": "ann", "createdAt": "2026-01-02T03:04:05Z"}]}
