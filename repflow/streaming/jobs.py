@@ -360,3 +360,35 @@ def live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = boards.agg(F.max("batch_id")).first()[0]
     return boards.filter(F.col("batch_id") == newest).select(*L.BOARD_COLUMNS).orderBy(
         *L.board_order())
+
+
+# -- newest samples per device ------------------------------------------------------------------
+
+def latest_samples_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
+                          n: int = 200):
+    """Keep each device's ``n`` newest decoded samples current as lines arrive.
+
+    The state is the previous batch's snapshot (at most ``n`` rows per
+    device); each batch merges its samples into it and keeps the newest ``n``.
+    A replayed batch reads the same previous snapshot and rewrites its own.
+    """
+    def sink(df: DataFrame, batch_id: int) -> None:
+        session = df.sparkSession
+        samples = TM.decode_sample_lines(df)
+        prev_path = _batch_dir(out, batch_id - 1)
+        if batch_id > 0 and _exists(session, prev_path):
+            samples = session.read.parquet(prev_path).drop("position").unionByName(samples)
+        merged = samples.dropDuplicates(["device_id", "seq"])
+        _write_batch(TM.latest_samples(merged, n), out, batch_id)
+
+    return _start(lines, sink, checkpoint, "latest_samples_per_device")
+
+
+def stream_latest_samples_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = workspace_path(spark, "streams", "latest")
+    _run_twice(lambda: latest_samples_stream(
+        spark, read_table_stream(spark, data_dir, "device_lines"), f"{base}/out",
+        f"{base}/checkpoint"))
+    snapshots = spark.read.parquet(f"{base}/out")
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.filter(F.col("batch_id") == newest).drop("batch_id")

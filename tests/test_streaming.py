@@ -125,3 +125,16 @@ def test_phase_stream_equals_batch(spark, split_dir, sf001):
                             load_table(spark, sf001, "device_commands"))
     cols = [c for c in want.columns if c not in ("tof_smooth", "value")]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_latest_samples_stream_equals_batch(spark, split_dir, sf001):
+    base = tempfile.mkdtemp(prefix="lat-", dir="/tmp")
+    run_in_two_parts(lambda n: J.latest_samples_stream(
+        spark, read_table_stream(spark, split_dir, "device_lines", n), f"{base}/out",
+        f"{base}/ck", n=50))
+    snaps = spark.read.parquet(f"{base}/out")
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    got = snaps.filter(F.col("batch_id") == newest)
+    want = T.latest_samples(T.decode_sample_lines(load_table(spark, sf001, "device_lines")), 50)
+    cols = ["device_id", "seq", "position", "tof_mm"]
+    assert rows(got, cols) == rows(want, cols)
