@@ -13,10 +13,12 @@ expression, so it runs inside whole-stage codegen with no Python.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,21 +66,21 @@ def training_feature_names(train: DataFrame) -> list[str]:
 def scaler_stats(train: DataFrame) -> tuple[list[float], list[float], int]:
     """Per-feature mean and population std over the training rows (std 0 -> 1).
 
-    One aggregation; the result is the fitted scaler (two numbers per
-    feature), which is small by construction.
+    One vector aggregation (MLlib's ``Summarizer``); its unbiased variance is
+    turned into the population variance. The result is the fitted scaler (two
+    numbers per feature), which is small by construction.
     """
-    n_feat = train.select(F.size(F.col("features")).alias("n")).first()
-    if n_feat is None:
+    summary = train.select(
+        Summarizer.metrics("mean", "variance", "count").summary(
+            array_to_vector(F.col("features"))).alias("s")
+    ).first()
+    if summary is None or summary["s"] is None or summary["s"]["count"] == 0:
         raise ValueError("training set is empty")
-    k = int(n_feat["n"])
-    aggs = []
-    for j in range(k):
-        x = F.col("features")[j]
-        aggs += [F.avg(x).alias(f"m{j}"), F.stddev_pop(x).alias(f"s{j}")]
-    row = train.agg(*aggs).first()
-    means = [float(row[f"m{j}"]) for j in range(k)]
-    scales = [float(row[f"s{j}"]) if row[f"s{j}"] else 1.0 for j in range(k)]
-    return means, scales, k
+    n = int(summary["s"]["count"])
+    means = [float(v) for v in summary["s"]["mean"].toArray()]
+    var = [float(v) * (n - 1) / n for v in summary["s"]["variance"].toArray()]
+    scales = [math.sqrt(v) if v > 0 else 1.0 for v in var]
+    return means, scales, len(means)
 
 
 def _zscore(features: Column, means: list[float], scales: list[float]) -> Column:
