@@ -52,13 +52,32 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, data_dir: str, sql: str, digits: int = 6, ordered: bool = False) -> int:
+    """Same columns and the same rows (as a multiset unless ``ordered``); doubles
+    compare within 1e-9 relative, so engines may differ in the last bits."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(data_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalise(s_rows, digits, ordered), normalise(d_rows, digits, ordered)
-    if a != b:
-        only_s = [r for r in a if r not in b][:5]
-        only_d = [r for r in b if r not in a][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; spark only {only_s}; sql only {only_d}")
+    if a == b:
+        return len(a)
+    # Rounded values can straddle a rounding boundary; pair rows on coarser keys instead.
+    coarse = max(digits - 3, 0)
+    a = normalise(s_rows, 15, ordered) if ordered else sorted(
+        normalise(s_rows, 15), key=lambda r: repr(normalise([r], coarse)))
+    b = normalise(d_rows, 15, ordered) if ordered else sorted(
+        normalise(d_rows, 15), key=lambda r: repr(normalise([r], coarse)))
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; first differences {bad[:3]}")
     return len(a)
