@@ -148,3 +148,71 @@ found AS (
       AND sender_user_id IS NOT NULL AND receiver_user_id IS NOT NULL) WHERE n > 1)
 SELECT DISTINCT table_name, rule, row_key FROM found
 """
+
+# Ordered per-device rules, stated as recursive walks over each device's readings.
+_READINGS = """
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY device_ts_ms, seq) AS rn
+  FROM (SELECT DISTINCT ON (device_id, seq) * FROM readings)),
+walk(device_id, rn, s) AS (
+  SELECT device_id, rn, CASE WHEN tof_mm = -1 THEN NULL ELSE tof_mm END FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.device_id, r.rn,
+         CASE WHEN r.tof_mm = -1 THEN w.s WHEN w.s IS NULL THEN r.tof_mm
+              ELSE 0.3 * r.tof_mm + 0.7 * w.s END
+  FROM walk w JOIN r ON r.device_id = w.device_id AND r.rn = w.rn + 1)
+"""
+
+SMOOTH_READINGS = f"""
+WITH RECURSIVE {_READINGS}
+SELECT r.device_id, r.seq, r.device_ts_ms, r.tof_mm, r.tof_mm = -1 AS tof_error,
+       w.s AS tof_smooth,
+       coalesce(r.ax, 0.0) AS ax, coalesce(r.ay, 0.0) AS ay, coalesce(r.az, 0.0) AS az,
+       coalesce(r.gx, 0.0) AS gx, coalesce(r.gy, 0.0) AS gy, coalesce(r.gz, 0.0) AS gz
+FROM r JOIN walk w USING (device_id, rn)
+"""
+
+LOCK_BASELINES = f"""
+WITH RECURSIVE {_READINGS},
+v AS (
+  SELECT r.device_id, r.seq, r.device_ts_ms, w.s,
+         row_number() OVER (PARTITION BY r.device_id ORDER BY r.device_ts_ms, r.seq) AS vn
+  FROM r JOIN walk w USING (device_id, rn) WHERE r.tof_mm <> -1),
+hold(device_id, vn, start_ms, lo, hi, checked, span) AS (
+  SELECT device_id, vn, device_ts_ms, s, s, FALSE, CAST(NULL AS DOUBLE) FROM v WHERE vn = 1
+  UNION ALL
+  SELECT v.device_id, v.vn,
+         CASE WHEN v.device_ts_ms - h.start_ms >= 2000 THEN v.device_ts_ms ELSE h.start_ms END,
+         CASE WHEN v.device_ts_ms - h.start_ms >= 2000 THEN v.s ELSE least(h.lo, v.s) END,
+         CASE WHEN v.device_ts_ms - h.start_ms >= 2000 THEN v.s ELSE greatest(h.hi, v.s) END,
+         v.device_ts_ms - h.start_ms >= 2000,
+         greatest(h.hi, v.s) - least(h.lo, v.s)
+  FROM hold h JOIN v ON v.device_id = h.device_id AND v.vn = h.vn + 1)
+SELECT v.device_id, v.seq, v.device_ts_ms, h.span AS span_mm, h.span <= 25 AS locked,
+       CASE WHEN h.span <= 25 THEN v.s END AS baseline_mm
+FROM hold h JOIN v USING (device_id, vn) WHERE h.checked
+"""
+
+THROTTLE_AUTH_ATTEMPTS = r"""
+WITH RECURSIVE a AS (
+  SELECT req_id, epoch_us(ts) AS t,
+         CASE WHEN regexp_full_match(remote_addr, '\[[^\]]*\]:[^:]*')
+                THEN regexp_extract(remote_addr, '^\[([^\]]*)\]', 1)
+              WHEN regexp_full_match(remote_addr, '[^:\[\]]*:[^:]*')
+                THEN regexp_extract(remote_addr, '^([^:]*):', 1)
+              ELSE remote_addr END AS addr_key
+  FROM (SELECT DISTINCT ON (req_id) * FROM api_requests)
+  WHERE method = 'POST'
+    AND regexp_extract(path, '^[^?]*') IN ('/api/auth/register', '/api/auth/login')),
+n AS (SELECT *, row_number() OVER (PARTITION BY addr_key ORDER BY t, req_id) AS k FROM a),
+lim(addr_key, k, req_id, allowed, kept) AS (
+  SELECT addr_key, k, req_id, TRUE, [t] FROM n WHERE k = 1
+  UNION ALL
+  SELECT n.addr_key, n.k, n.req_id,
+         len(list_filter(l.kept, lambda x: x > n.t - 120000000)) < 10,
+         CASE WHEN len(list_filter(l.kept, lambda x: x > n.t - 120000000)) < 10
+              THEN list_append(list_filter(l.kept, lambda x: x > n.t - 120000000), n.t)
+              ELSE list_filter(l.kept, lambda x: x > n.t - 120000000) END
+  FROM lim l JOIN n ON n.addr_key = l.addr_key AND n.k = l.k + 1)
+SELECT req_id, addr_key, allowed FROM lim
+"""
