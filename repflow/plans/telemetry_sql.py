@@ -216,3 +216,48 @@ lim(addr_key, k, req_id, allowed, kept) AS (
   FROM lim l JOIN n ON n.addr_key = l.addr_key AND n.k = l.k + 1)
 SELECT req_id, addr_key, allowed FROM lim
 """
+
+# Stop commands interleaved with readings; a hold opens at the first valid reading after a stop.
+# Per-step conditions, with x the next row and h the state after the previous one:
+_VALID = "(x.kind = 1 AND x.valid)"
+_OPENS = f"({_VALID} AND h.pending)"
+_INSIDE = f"({_VALID} AND NOT h.pending AND h.active)"
+_LO, _HI = "least(h.lo, x.s)", "greatest(h.hi, x.s)"
+_ELAPSED = "(x.device_ts_ms - h.start_ms)"
+_CHECK = f"({_INSIDE} AND NOT h.checked AND {_ELAPSED} >= 2000)"
+_CLEAN = f"({_CHECK} AND {_HI} - {_LO} <= 25)"
+_TIMEOUT = f"({_INSIDE} AND NOT {_CLEAN} AND (h.checked OR {_CHECK}) AND {_ELAPSED} >= 5000)"
+
+CLASSIFY_END_HOLDS = f"""
+WITH RECURSIVE {_READINGS},
+sm AS (
+  SELECT r.device_id, r.seq, r.device_ts_ms, 1 AS kind, r.tof_mm <> -1 AS valid, w.s
+  FROM r JOIN walk w USING (device_id, rn)),
+st AS (
+  SELECT device_id, seq, device_ts_ms, 0 AS kind, TRUE AS valid, CAST(NULL AS DOUBLE) AS s
+  FROM (SELECT DISTINCT ON (device_id, seq) * FROM device_commands)
+  WHERE lower(regexp_replace(command, '^\\s+|\\s+$', '', 'g')) = 'stop'),
+m AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY device_ts_ms, kind, seq) AS mn
+  FROM (SELECT * FROM sm UNION ALL SELECT * FROM st)),
+h(device_id, mn, pending, active, start_ms, lo, hi, checked, outcome, hold_start, end_ms, span)
+AS (
+  SELECT device_id, mn, kind = 0, FALSE, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE),
+         CAST(NULL AS DOUBLE), FALSE, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+         CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE)
+  FROM m WHERE mn = 1
+  UNION ALL
+  SELECT x.device_id, x.mn,
+    CASE WHEN x.kind = 0 THEN TRUE WHEN {_OPENS} THEN FALSE ELSE h.pending END,
+    CASE WHEN x.kind = 0 THEN FALSE WHEN {_OPENS} THEN TRUE
+         WHEN {_CLEAN} OR {_TIMEOUT} THEN FALSE ELSE h.active END,
+    CASE WHEN {_OPENS} THEN x.device_ts_ms ELSE h.start_ms END,
+    CASE WHEN {_OPENS} THEN x.s WHEN {_INSIDE} THEN {_LO} ELSE h.lo END,
+    CASE WHEN {_OPENS} THEN x.s WHEN {_INSIDE} THEN {_HI} ELSE h.hi END,
+    CASE WHEN {_OPENS} THEN FALSE WHEN {_CHECK} THEN TRUE ELSE h.checked END,
+    CASE WHEN {_CLEAN} THEN 'clean' WHEN {_TIMEOUT} THEN 'timeout' END,
+    h.start_ms, x.device_ts_ms, {_HI} - {_LO}
+  FROM h JOIN m x ON x.device_id = h.device_id AND x.mn = h.mn + 1)
+SELECT device_id, hold_start AS hold_start_ms, end_ms, outcome, span AS span_mm
+FROM h WHERE outcome IS NOT NULL
+"""
