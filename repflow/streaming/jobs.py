@@ -276,24 +276,32 @@ INGEST_OUT = T.StructType([
 def ingest_stream(spark: SparkSession, requests: DataFrame, tokens: DataFrame, out: str,
                   checkpoint: str):
     """Per batch: outcomes of calls not seen in earlier batches, and the
-    created rows appended to the rep_sessions folder."""
+    created rows appended to the rep_sessions folder.
+
+    A re-shipped call is an exact copy, so it carries the original's time:
+    outcomes are stored by UTC day and a batch is compared only with the
+    days it covers (partition pruning), not with the whole history.
+    """
     calls = requests.filter((F.col("method") == "POST") & (
         F.regexp_extract(F.col("path"), r"^[^?]*", 0) == "/api/reps"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        seen = _read_batches(session, f"{out}/outcomes", INGEST_OUT).filter(
-            F.col("batch_id") < batch_id).select("req_id") if batch_id > 0 else None
-        fresh = I.unique_calls(df)
-        if seen is not None:
+        fresh = I.unique_calls(df).withColumn("day", F.to_date("ts")).cache()
+        days = [r[0] for r in fresh.select("day").distinct().collect()]
+        if batch_id > 0 and days and _exists(session, f"{out}/outcomes"):
+            seen = session.read.parquet(f"{out}/outcomes").filter(
+                (F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("req_id")
             fresh = fresh.join(seen, "req_id", "left_anti")
-        outcomes = I.ingest_reps(fresh, tokens)
-        _write_batch(outcomes, f"{out}/outcomes", batch_id)
+        outcomes = I.ingest_reps(fresh, tokens).withColumn("day", F.to_date("ts"))
+        outcomes.write.mode("overwrite").partitionBy("day").parquet(
+            _batch_dir(f"{out}/outcomes", batch_id))
         stored = session.read.parquet(_batch_dir(f"{out}/outcomes", batch_id))
         created = stored.filter(F.col("outcome") == "created").select(
             F.col("req_id").alias("id"), "user_id", "reps", "scope", "source",
             F.col("ts").alias("created_at"))
         _write_batch(created, f"{out}/rep_sessions", batch_id)
+        fresh.unpersist()
 
     return _start(calls, sink, checkpoint, "ingest_rep_submissions")
 
