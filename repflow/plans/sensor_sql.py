@@ -255,7 +255,7 @@ SELECT * FROM (
   FROM labelled WHERE label_pushup = 0)
 WHERE position <= 3 ORDER BY example DESC, position"""
 
-REP_RUNS_FROM_LABELS = f"""{_W},
+_RUNS = """
 opened AS (
   SELECT *, CASE WHEN max(e_us) OVER (PARTITION BY session_id, segment_id ORDER BY s_us, e_us
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
@@ -270,12 +270,16 @@ runs AS (
 merged AS (
   SELECT session_id, segment_id, min(window_start_s) AS start_s, max(window_end_s) AS end_s,
          max(depth_mm) AS peak_depth_mm, count(*) AS num_windows, min(s_us) AS s0, max(e_us) AS e1
-  FROM runs GROUP BY session_id, segment_id, run)
+  FROM runs GROUP BY session_id, segment_id, run),
+kept_runs AS (SELECT * FROM merged WHERE e1 - s0 >= 400000)
+"""
+
+REP_RUNS_FROM_LABELS = f"""{_W}, {_RUNS}
 SELECT session_id, segment_id,
        CAST(row_number() OVER (PARTITION BY session_id, segment_id ORDER BY start_s) - 1
             AS INTEGER) AS rep_index,
        start_s, end_s, end_s - start_s AS duration_s, peak_depth_mm, num_windows
-FROM merged WHERE e1 - s0 >= 400000"""
+FROM kept_runs"""
 
 MARK_ACTIVE_SAMPLES = f"""{_W}
 SELECT p.session_id, p.segment_id, p.t_s, p.tof_mm,
@@ -300,3 +304,90 @@ widths AS (
 SELECT session_id, segment_id, hz,
        CASE WHEN w % 2 = 0 THEN w + 1 ELSE w END AS smooth_rows
 FROM widths"""
+
+
+# Centred mean over each segment's odd width; one frame per width up to 201 rows (hz ~ 670).
+_SMOOTH_ARMS = "\n".join(
+    f"    WHEN {w} THEN avg(tof_mm) OVER (PARTITION BY session_id, segment_id ORDER BY t_s "
+    f"ROWS BETWEEN {(w - 1) // 2} PRECEDING AND {(w - 1) // 2} FOLLOWING)"
+    for w in range(3, 202, 2))
+
+_PEAKS = f"""
+smoothed AS (
+  SELECT p.session_id, p.segment_id, p.t_s, p.tof_mm,
+         CASE r.smooth_rows
+{_SMOOTH_ARMS}
+         END AS tof_smooth
+  FROM prepared p JOIN rates_w r USING (session_id, segment_id)),
+marked AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM positives w
+                      WHERE w.session_id = s.session_id AND w.segment_id = s.segment_id
+                        AND w.s_us <= CAST(round(s.t_s * 1000000.0) AS BIGINT)
+                        AND CAST(round(s.t_s * 1000000.0) AS BIGINT) < w.e_us) AS active,
+         round(tof_smooth, 9) AS r9,
+         lag(round(tof_smooth, 9)) OVER seg AS prev9, lead(round(tof_smooth, 9)) OVER seg AS next9,
+         quantile_cont(tof_mm, 0.9) OVER (PARTITION BY session_id, segment_id) AS baseline_mm
+  FROM smoothed s WINDOW seg AS (PARTITION BY session_id, segment_id ORDER BY t_s)),
+minima AS (
+  SELECT session_id, segment_id, t_s, tof_smooth, baseline_mm - tof_smooth AS depth_mm,
+         baseline_mm
+  FROM marked
+  WHERE active AND r9 IS NOT NULL AND prev9 IS NOT NULL AND next9 IS NOT NULL
+    AND r9 <= prev9 AND r9 <= next9 AND NOT (r9 = prev9 AND r9 = next9)
+    AND baseline_mm - tof_smooth >= 80),
+cand AS (
+  SELECT *, CAST(round(t_s * 1000000.0) AS BIGINT) AS t_us,
+         row_number() OVER (PARTITION BY session_id, segment_id ORDER BY t_s) AS cn
+  FROM minima),
+spaced(session_id, segment_id, cn, last_us, kept) AS (
+  SELECT session_id, segment_id, cn, t_us, TRUE FROM cand WHERE cn = 1
+  UNION ALL
+  SELECT c.session_id, c.segment_id, c.cn,
+         CASE WHEN c.t_us - s.last_us >= 600000 THEN c.t_us ELSE s.last_us END,
+         c.t_us - s.last_us >= 600000
+  FROM spaced s JOIN cand c
+    ON c.session_id = s.session_id AND c.segment_id = s.segment_id AND c.cn = s.cn + 1),
+reps AS (
+  SELECT c.session_id, c.segment_id,
+         CAST(row_number() OVER (PARTITION BY c.session_id, c.segment_id ORDER BY c.t_s) - 1
+              AS INTEGER) AS rep_index,
+         c.t_s, c.tof_smooth, c.depth_mm, c.baseline_mm
+  FROM cand c JOIN spaced s USING (session_id, segment_id, cn) WHERE s.kept)
+"""
+
+_RATES_W = """
+rates_w AS (
+  SELECT session_id, segment_id,
+         CASE WHEN w % 2 = 0 THEN w + 1 ELSE w END AS smooth_rows
+  FROM (SELECT session_id, segment_id,
+               CAST(greatest(3, round_even(0.3 * coalesce(1000000.0 / quantile_cont(dt_us, 0.5)
+                    FILTER (WHERE dt_us > 0), 10.0), 0)) AS INTEGER) AS w
+        FROM (SELECT session_id, segment_id,
+                     CAST(round(t_s * 1000000.0) AS BIGINT)
+                     - lag(CAST(round(t_s * 1000000.0) AS BIGINT))
+                       OVER (PARTITION BY session_id, segment_id ORDER BY t_s) AS dt_us
+              FROM prepared)
+        GROUP BY session_id, segment_id))
+"""
+
+_P = f"WITH RECURSIVE {_IDS}, {_RESAMPLED}, {_WINDOWS}, {_RATES_W}, {_PEAKS}"
+
+SMOOTH_DISTANCE = f"{_P} SELECT session_id, segment_id, t_s, tof_mm, tof_smooth FROM smoothed"
+
+FIND_DISTANCE_MINIMA = f"""{_P}
+SELECT session_id, segment_id, t_s, tof_smooth, depth_mm, baseline_mm FROM minima"""
+
+ENFORCE_MIN_REP_INTERVAL = f"""{_P}
+SELECT session_id, segment_id, rep_index, t_s, tof_smooth, depth_mm, baseline_mm FROM reps"""
+
+DETECT_PEAK_REPS = f"""{_P}
+SELECT session_id, segment_id, rep_index, t_s, tof_smooth AS tof_mm, depth_mm, baseline_mm
+FROM reps"""
+
+REP_COUNT_REPORT = f"""{_P}, {_RUNS}
+SELECT w.session_id, w.segment_id,
+       (SELECT count(*) FROM kept_runs k
+        WHERE k.session_id = w.session_id AND k.segment_id = w.segment_id) AS merged_runs,
+       (SELECT count(*) FROM reps r
+        WHERE r.session_id = w.session_id AND r.segment_id = w.segment_id) AS peak_reps
+FROM (SELECT DISTINCT session_id, segment_id FROM labelled) w"""

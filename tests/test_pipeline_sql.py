@@ -1,4 +1,4 @@
-"""Resampled samples, windows and the label-driven detectors against their reference SQL."""
+"""Resampled samples, windows and both label-driven detectors against their reference SQL."""
 
 import os
 
@@ -23,9 +23,15 @@ JOBS = {
     "rep_runs_from_labels": detection.rep_runs_from_labels,
     "mark_active_samples": detection.mark_active_samples,
     "estimate_sample_rate": detection.estimate_sample_rate,
+    "smooth_distance": detection.smooth_distance,
+    "find_distance_minima": detection.find_distance_minima,
+    "enforce_min_rep_interval": detection.enforce_min_rep_interval,
+    "detect_peak_reps": detection.detect_peak_reps,
+    "rep_count_report": detection.rep_count_report,
 }
 ON_ODD = ["prepare_samples", "build_window_features", "rep_runs_from_labels",
-          "mark_active_samples", "estimate_sample_rate", "example_windows"]
+          "mark_active_samples", "estimate_sample_rate", "example_windows", "detect_peak_reps",
+          "rep_count_report"]
 
 
 @pytest.mark.parametrize("folder,name", [("sf0.01", n) for n in sorted(JOBS)]
