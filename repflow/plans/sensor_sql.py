@@ -391,3 +391,32 @@ SELECT w.session_id, w.segment_id,
        (SELECT count(*) FROM reps r
         WHERE r.session_id = w.session_id AND r.segment_id = w.segment_id) AS peak_reps
 FROM (SELECT DISTINCT session_id, segment_id FROM labelled) w"""
+
+# Feature names in ascending order: the layout of the training feature array.
+_SORTED_FEATURES = sorted(_FEATURES.split(", "))
+_TRAIN = f"""
+train AS (
+  SELECT session_id, segment_id, window_start_s,
+         [{", ".join(_SORTED_FEATURES)}] AS features, label_pushup
+  FROM labelled
+  WHERE label_pushup IS NOT NULL AND {" AND ".join(f + " IS NOT NULL" for f in _SORTED_FEATURES)})
+"""
+
+TRAINING_SET = f"{_W}, {_TRAIN} SELECT * FROM train"
+
+STANDARDIZE_FEATURES = f"""{_W}, {_TRAIN},
+cells AS (
+  SELECT session_id, segment_id, window_start_s, j, features[j] AS x
+  FROM (SELECT *, unnest(range(1, len(features) + 1)) AS j FROM train)),
+scaled AS (
+  SELECT *, (x - avg(x) OVER (PARTITION BY j))
+            / CASE WHEN stddev_pop(x) OVER (PARTITION BY j) = 0 THEN 1.0
+                   ELSE stddev_pop(x) OVER (PARTITION BY j) END AS z
+  FROM cells)
+SELECT session_id, segment_id, window_start_s, list(z ORDER BY j) AS z
+FROM scaled GROUP BY session_id, segment_id, window_start_s"""
+
+BALANCE_WEIGHTS = f"""{_W}, {_TRAIN}
+SELECT session_id, segment_id, window_start_s, label_pushup,
+       count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY label_pushup)) AS weight
+FROM train"""
