@@ -261,3 +261,66 @@ AS (
 SELECT device_id, hold_start AS hold_start_ms, end_ms, outcome, span AS span_mm
 FROM h WHERE outcome IS NOT NULL
 """
+
+RESOLVE_FRIEND_REQUESTS = r"""
+WITH c AS (
+  SELECT req_id, ts, user_id, method, regexp_extract(path, '^[^?]*') AS route
+  FROM (SELECT DISTINCT ON (req_id) * FROM api_requests)),
+r AS (
+  SELECT *,
+         CASE WHEN route LIKE '%/accept' THEN 'accept' WHEN route LIKE '%/deny' THEN 'deny'
+              ELSE 'cancel' END AS action,
+         regexp_replace(regexp_extract(route, '^/api/friends/requests/([^/]+)(/accept|/deny)?$', 1),
+                        '^\s+|\s+$', '', 'g') AS id_text
+  FROM c
+  WHERE (method = 'POST' AND regexp_full_match(route, '/api/friends/requests/[^/]+/(accept|deny)'))
+     OR (method = 'DELETE' AND regexp_full_match(route, '/api/friends/requests/[^/]+'))),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(id_text, '[+-]?[0-9]+')
+                  AND TRY_CAST(id_text AS BIGINT) > 0 THEN TRY_CAST(id_text AS BIGINT) END
+              AS request_id
+  FROM r),
+e AS (
+  SELECT p.*, f.sender_user_id AS snd, f.receiver_user_id AS rcv, f.status AS st,
+         coalesce(p.user_id <> 0 AND p.request_id IS NOT NULL AND f.status = 'pending'
+                  AND CASE WHEN p.action = 'cancel' THEN f.sender_user_id = p.user_id
+                           ELSE f.receiver_user_id = p.user_id END, FALSE) AS eligible
+  FROM p LEFT JOIN friend_requests f ON f.id = p.request_id),
+w AS (
+  SELECT *, eligible AND row_number() OVER (PARTITION BY request_id, eligible
+                                            ORDER BY ts, req_id) = 1 AS wins
+  FROM e)
+SELECT req_id, request_id, action,
+       CASE WHEN user_id = 0 THEN 'not logged in'
+            WHEN request_id IS NULL THEN 'invalid request id'
+            WHEN wins THEN CASE action WHEN 'accept' THEN 'accepted' WHEN 'deny' THEN 'denied'
+                                       ELSE 'cancelled' END
+            WHEN action <> 'accept' THEN 'friend request not found'
+            WHEN st IS NULL THEN 'friend request not found'
+            WHEN rcv <> user_id THEN 'not authorized to accept this request'
+            ELSE 'friend request already handled' END AS outcome
+FROM w
+"""
+
+ERASE_USERS = """
+WITH gone AS (
+  SELECT DISTINCT user_id AS id
+  FROM (SELECT DISTINCT ON (req_id) * FROM api_requests)
+  WHERE method = 'DELETE' AND regexp_extract(path, '^[^?]*') = '/api/profiles/me'
+    AND user_id > 0 AND user_id IN (SELECT id FROM users)),
+kept AS (SELECT id FROM users WHERE id NOT IN (SELECT id FROM gone))
+SELECT 'users' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE id IN (SELECT id FROM kept)) AS rows_after FROM users
+UNION ALL SELECT 'rep_sessions', count(*),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM gone)) FROM rep_sessions
+UNION ALL SELECT 'device_tokens', count(*),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM gone)) FROM device_tokens
+UNION ALL SELECT 'friendships', count(*),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM gone)
+                          AND friend_user_id NOT IN (SELECT id FROM gone)) FROM friendships
+UNION ALL SELECT 'friend_requests', count(*),
+       count(*) FILTER (WHERE sender_user_id NOT IN (SELECT id FROM gone)
+                          AND receiver_user_id NOT IN (SELECT id FROM gone)) FROM friend_requests
+UNION ALL SELECT 'refresh_tokens', count(*),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM gone)) FROM refresh_tokens
+"""
