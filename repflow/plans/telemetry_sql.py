@@ -262,8 +262,8 @@ SELECT device_id, hold_start AS hold_start_ms, end_ms, outcome, span AS span_mm
 FROM h WHERE outcome IS NOT NULL
 """
 
-RESOLVE_FRIEND_REQUESTS = r"""
-WITH c AS (
+_RESOLVE = r"""
+c AS (
   SELECT req_id, ts, user_id, method, regexp_extract(path, '^[^?]*') AS route
   FROM (SELECT DISTINCT ON (req_id) * FROM api_requests)),
 r AS (
@@ -289,16 +289,61 @@ e AS (
 w AS (
   SELECT *, eligible AND row_number() OVER (PARTITION BY request_id, eligible
                                             ORDER BY ts, req_id) = 1 AS wins
+  FROM e),
+resolved AS (
+  SELECT req_id, ts, snd, rcv, request_id, action,
+         CASE WHEN user_id = 0 THEN 'not logged in'
+              WHEN request_id IS NULL THEN 'invalid request id'
+              WHEN wins THEN CASE action WHEN 'accept' THEN 'accepted' WHEN 'deny' THEN 'denied'
+                                         ELSE 'cancelled' END
+              WHEN action <> 'accept' THEN 'friend request not found'
+              WHEN st IS NULL THEN 'friend request not found'
+              WHEN rcv <> user_id THEN 'not authorized to accept this request'
+              ELSE 'friend request already handled' END AS outcome
+  FROM w)
+"""
+
+RESOLVE_FRIEND_REQUESTS = f"""WITH {_RESOLVE}
+SELECT req_id, request_id, action, outcome FROM resolved"""
+
+ADD_ACCEPTED_FRIENDSHIPS = f"""WITH {_RESOLVE},
+acc AS (SELECT ts, snd, rcv FROM resolved WHERE outcome = 'accepted'),
+pairs AS (SELECT snd AS user_id, rcv AS friend_user_id, ts FROM acc
+          UNION ALL SELECT rcv, snd, ts FROM acc),
+firsts AS (SELECT user_id, friend_user_id, min(ts) AS created_at FROM pairs
+           GROUP BY user_id, friend_user_id)
+SELECT user_id, friend_user_id, created_at FROM friendships
+UNION ALL
+SELECT f.user_id, f.friend_user_id, f.created_at FROM firsts f
+ANTI JOIN friendships g USING (user_id, friend_user_id)"""
+
+REMOVE_FRIENDSHIPS = r"""
+WITH c AS (
+  SELECT req_id, ts, user_id, regexp_extract(path, '^[^?]*') AS route
+  FROM (SELECT DISTINCT ON (req_id) * FROM api_requests) WHERE method = 'DELETE'),
+d AS (
+  SELECT *, regexp_extract(route, '^/api/friends/([^/]+)$', 1) AS raw FROM c
+  WHERE regexp_full_match(route, '/api/friends/[^/]+')),
+n AS (
+  SELECT *, CASE WHEN regexp_full_match(raw, '([^%]|%[0-9A-Fa-f]{2})*')
+                 THEN regexp_replace(url_decode(raw), '^\s+|\s+$', '', 'g') END AS name
+  FROM d),
+t AS (SELECT n.*, u.id AS target FROM n LEFT JOIN users u ON u.username = n.name),
+e AS (
+  SELECT t.*, coalesce(t.user_id <> 0 AND t.name <> '' AND EXISTS (
+           SELECT 1 FROM friendships f
+           WHERE (f.user_id = t.user_id AND f.friend_user_id = t.target)
+              OR (f.user_id = t.target AND f.friend_user_id = t.user_id)), FALSE) AS eligible
+  FROM t),
+w AS (
+  SELECT *, eligible AND row_number() OVER (
+             PARTITION BY least(user_id, target), greatest(user_id, target), eligible
+             ORDER BY ts, req_id) = 1 AS wins
   FROM e)
-SELECT req_id, request_id, action,
+SELECT req_id, user_id,
        CASE WHEN user_id = 0 THEN 'not logged in'
-            WHEN request_id IS NULL THEN 'invalid request id'
-            WHEN wins THEN CASE action WHEN 'accept' THEN 'accepted' WHEN 'deny' THEN 'denied'
-                                       ELSE 'cancelled' END
-            WHEN action <> 'accept' THEN 'friend request not found'
-            WHEN st IS NULL THEN 'friend request not found'
-            WHEN rcv <> user_id THEN 'not authorized to accept this request'
-            ELSE 'friend request already handled' END AS outcome
+            WHEN name IS NULL OR name = '' THEN 'missing username'
+            WHEN wins THEN 'removed' ELSE 'friend not found in your list' END AS outcome
 FROM w
 """
 
