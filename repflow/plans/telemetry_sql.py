@@ -369,3 +369,20 @@ UNION ALL SELECT 'friend_requests', count(*),
 UNION ALL SELECT 'refresh_tokens', count(*),
        count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM gone)) FROM refresh_tokens
 """
+
+
+def _fixed(col: str, digits: int) -> str:
+    return (f"CASE WHEN isnan({col}) THEN 'nan' WHEN {col} = 'inf'::DOUBLE THEN 'inf' "
+            f"WHEN {col} = '-inf'::DOUBLE THEN '-inf' ELSE printf('%.{digits}f', {col}) END")
+
+
+_HOST_TIME = ("strftime(s.ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || "
+              "CASE WHEN microsecond(s.ts) % 1000000 = 0 THEN '' "
+              "ELSE '.' || lpad(CAST(microsecond(s.ts) % 1000000 AS VARCHAR), 6, '0') END")
+
+WRITE_CAPTURE_FILES = f"""WITH {_LINES}
+SELECT s.device_id, s.seq,
+       concat_ws(',', {_HOST_TIME}, {_fixed('s.device_ts_s', 3)}, {_fixed('s.tof_mm', 2)},
+                 {', '.join(_fixed('s.' + c, 4) for c in ['ax', 'ay', 'az', 'gx', 'gy', 'gz'])})
+         AS csv_line
+FROM samples s JOIN flags f USING (device_id, seq) WHERE f.on_flag"""
