@@ -221,7 +221,7 @@ def _ratios(counts: DataFrame) -> DataFrame:
     )
 
 
-def leave_one_session_out(train: DataFrame, max_iter: int = 300, parallelism: int = 8,
+def leave_one_session_out(train: DataFrame, max_iter: int = 300, parallelism: int | None = None,
                           fold_col: str = "session_id") -> DataFrame:
     """For each fold value (default: each recording), fit on the others and
     report metrics of the held-out rows (label 1 when probability > 0.5).
@@ -231,6 +231,8 @@ def leave_one_session_out(train: DataFrame, max_iter: int = 300, parallelism: in
     fits are independent distributed jobs run concurrently.
     """
     spark = train.sparkSession
+    if parallelism is None:
+        parallelism = min(32, max(1, spark.sparkContext.defaultParallelism))
     data = train.cache()
     per_fold = data.groupBy(fold_col, "label_pushup").count().collect()
     folds = sorted({r[fold_col] for r in per_fold})
