@@ -124,3 +124,23 @@ def test_friends_page_json(spark):
                        '"outgoingRequests":[]}')
     assert json.loads(docs[2]) == {"friends": [], "incomingRequests": [], "outgoingRequests": [
         {"id": 7, "username": "ann", "createdAt": "2026-01-02T03:04:05Z"}]}
+
+
+def test_single_viewer_and_single_profile(spark, sf001):
+    from repflow.sources.tables import load_tables
+    t = load_tables(spark, sf001, "users", "rep_sessions", "device_tokens", "friendships",
+                    "friend_requests")
+    as_of = L.default_as_of(t["rep_sessions"])
+    one = spark.createDataFrame([(1,)], "viewer_id bigint")
+    board = L.leaderboard_with_ids(t["users"], t["rep_sessions"], t["device_tokens"], as_of)
+    mine = L.friends_leaderboard(board, t["users"], t["friendships"], as_of, one).collect()
+    every = L.friends_leaderboard(board, t["users"], t["friendships"], as_of).filter(
+        "viewer_id = 1").collect()
+    assert mine == every and mine
+    assert [r.user_id for r in L.friend_lists(t["users"], t["friendships"], one).collect()] == [1]
+    name = t["users"].filter("id = 1").first().username
+    cards = L.profiles(t["users"], t["rep_sessions"], t["device_tokens"], t["friendships"],
+                       as_of, 1, name).collect()
+    assert len(cards) == 1 and cards[0].is_self
+    assert L.profiles(t["users"], t["rep_sessions"], t["device_tokens"], t["friendships"],
+                      as_of, 1, "no such name").count() == 0
