@@ -89,3 +89,12 @@ def test_replay_orders_kinds_by_call_time(spark):
     assert [r.username for r in final["users"].collect()] == ["newbie"]
     assert final["rep_sessions"].count() == 0
     assert final["device_tokens"].count() == 0
+
+
+def test_event_csv_round_trip(spark, sf001):
+    events = T.decode_event_lines(load_table(spark, sf001, "device_lines"))
+    folder = tempfile.mkdtemp(prefix="ev-", dir="/tmp")
+    T.write_capture(T.event_capture_lines(events), f"{folder}/events", T.EVENT_HEADER)
+    back = spark.read.option("header", "true").csv(f"{folder}/events")
+    assert back.columns[:5] == ["host_ts", "device_ts_ms", "event", "value", "state"]
+    assert back.count() == events.count() > 0
