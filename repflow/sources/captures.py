@@ -67,11 +67,17 @@ def read_sample_csv(spark: SparkSession, path_glob: str) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_event_csv(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Read capture event CSVs into the ``device_events`` table layout."""
-    raw = _csv_text(spark, path_glob, EVENT_CSV_DDL).filter(
-        F.col("file_name").endswith(".events.csv")
-    )
+def read_event_csv(spark: SparkSession, path_glob: str, events_only_folder: bool = False
+                   ) -> DataFrame:
+    """Read capture event CSVs into the ``device_events`` table layout.
+
+    Event logs are the ``*.events.csv`` files among the captures; with
+    ``events_only_folder`` every file matched is an event log (a folder the
+    capture writer filled with event logs only).
+    """
+    raw = _csv_text(spark, path_glob, EVENT_CSV_DDL)
+    if not events_only_folder:
+        raw = raw.filter(F.col("file_name").endswith(".events.csv"))
     return raw.select(
         "file_name",
         F.col("host_ts").try_cast("timestamp_ntz").alias("host_ts"),

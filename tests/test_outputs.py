@@ -92,9 +92,13 @@ def test_replay_orders_kinds_by_call_time(spark):
 
 
 def test_event_csv_round_trip(spark, sf001):
+    from repflow.sources.captures import read_event_csv
     events = T.decode_event_lines(load_table(spark, sf001, "device_lines"))
     folder = tempfile.mkdtemp(prefix="ev-", dir="/tmp")
     T.write_capture(T.event_capture_lines(events), f"{folder}/events", T.EVENT_HEADER)
     back = spark.read.option("header", "true").csv(f"{folder}/events")
     assert back.columns[:5] == ["host_ts", "device_ts_ms", "event", "value", "state"]
     assert back.count() == events.count() > 0
+    typed = read_event_csv(spark, f"{folder}/events/*/*", events_only_folder=True)
+    want = sorted((r.device_ts_ms, r.event, r.state) for r in events.collect())
+    assert sorted((r.device_ts_ms, r.event, r.state) for r in typed.collect()) == want
