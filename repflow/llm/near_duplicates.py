@@ -7,9 +7,9 @@ earliest dart of each coordinate. Nearly all elements get no dart before the las
 coordinate is hit, so a signature costs one hash for each shingle and a few hundred darts.
 
 Documents whose signatures agree in a band of coordinates meet in a bucket. Each bucket
-links its members to one of them, so it gives as many links as members; bands elect
-different members, and a link missed in one band is found in another. Every link is
-checked on whole shingle sets. Classes are the connected components of the links.
+compares its members with one of them, so there are no more pairs than members, and
+each pair is checked on whole shingle sets. Classes are the connected components of the
+links. Buckets that still hold several classes elect other leaders until no link is new.
 """
 
 from __future__ import annotations
@@ -118,6 +118,42 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Classes (``node``, ``least``) of the contents that meet in ``members``' buckets.
+
+    In each sweep, every bucket elects a leader, and the members that aren't in its class
+    yet are compared with it. Sweeps go on, with other leaders, until one finds no link.
+    """
+
+    @F.pandas_udf("boolean")
+    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
+        def jaccard(a, b):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            return common / (len(a) + len(b) - common)
+        return pd.Series([jaccard(a, b) >= similarity for a, b in zip(one, two)], dtype=bool)
+
+    classes, sweep = None, 0
+    while True:
+        if classes is None:  # few leaders at first: most links are found with any
+            placed, vote = members.withColumn("class", F.col("content")), F.col("band") % ELECTIONS
+        else:
+            placed = members.join(classes.toDF("content", "least"), "content", "left").withColumn(
+                "class", F.coalesce("least", "content"))
+            vote = F.col("band") + BANDS * sweep
+        leaders = placed.groupBy("bucket").agg(F.min(F.struct(
+            F.xxhash64("content", vote).alias("rank"), "content", "class")).alias("leader"))
+        pairs = (placed.join(leaders, "bucket").where("class != leader.class")
+                 .select(F.least("content", "leader.content").alias("a"),
+                         F.greatest("content", "leader.content").alias("b")).distinct())
+        links = stored(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
+                       .where(alike("one", "two")).select("a", "b"), "links")
+        if classes is not None:
+            if links.isEmpty():
+                return classes
+            links = links.union(classes)
+        classes, sweep = connected(links), sweep + 1
+
+
 def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of near-duplicates for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -150,34 +186,20 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         .select("content", "first.doc_id", "first._text"), "contents")
 
     banded = (
-        signed.join(first.select("content", "doc_id", "_text"), ["content", "doc_id", "_text"])
-        .dropDuplicates(["content"]).select("content", F.posexplode("bands").alias("band", "bucket")))
-    rank = F.xxhash64("content", F.col("band") % ELECTIONS)
-    leaders = banded.groupBy("bucket").agg(
-        F.min(F.struct(rank.alias("rank"), "content"))["content"].alias("leader"),
-        F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stored(banded.join(leaders, "bucket").where("content != leader")
-                   .select(F.least("content", "leader").alias("a"),
-                           F.greatest("content", "leader").alias("b")).distinct(), "pairs")
+        signed.join(first, ["content", "_text"])
+        .where(signed.doc_id.eqNullSafe(first.doc_id)).dropDuplicates(["content"])
+        .select("content", F.posexplode("bands").alias("band", "bucket")))
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = stored(banded.join(shared, "bucket"), "buckets")
 
     @F.pandas_udf("array<bigint>")
     def whole(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text).view(np.int64) for text in texts], dtype=object)
 
-    @F.pandas_udf("boolean")
-    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
-        def jaccard(a, b):
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            return common / (len(a) + len(b) - common)
-        return pd.Series([jaccard(a, b) >= similarity for a, b in zip(one, two)], dtype=bool)
-
-    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-                      .join(first, "content"), "involved")
-    sets = stored(keyed.join(involved, ["_text"]).where(keyed.doc_id.eqNullSafe(involved.doc_id))
+    involved = stored(members.select("content").distinct().join(first, "content"), "involved")
+    sets = stored(keyed.join(involved, "_text").where(keyed.doc_id.eqNullSafe(involved.doc_id))
                   .dropDuplicates(["content"]).select("content", whole("text").alias("set")), "sets")
-    links = (pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-             .where(alike("one", "two")).select("a", "b"))
-    classes = connected(links)
+    classes = link_members(members, sets, similarity)
 
     named = first.join(classes, F.col("content") == F.col("node"), "left").select(
         "content", F.coalesce("least", "content").alias("class"), "doc_id", "_text")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repflow.llm.corpus import id_remainder, read_table, stored
-from repflow.llm.statistics import COUNTS, with_statistics
+from repflow.llm.statistics import COUNTS, text_statistics, with_statistics
 
 MAX_TRAINING_ROWS = 50_000
 KEEP_SCORE = 0.3
@@ -105,26 +105,35 @@ def forest_scores(forest: Forest, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margin))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame,
-                  max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Quality score of every row of ``docs`` (``doc_id``, ``text``).
+def fit_quality(counts: DataFrame, labels: DataFrame,
+                max_training_rows: int = MAX_TRAINING_ROWS) -> Forest:
+    """Fit trees on the labelled rows of ``counts`` (``doc_id`` and statistics).
 
-    ``labels`` gives ``quality`` 0 or 1 for some ids. One in five ids (by CRC-32)
-    is held out of the fit. The fit takes at most ``max_training_rows`` labelled
-    rows, those with the lowest hashed ids; nothing but the text enters a score.
-
-    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` (1 from a
-    score of 0.3). Empty and NULL texts are scored like any other; an id that is
-    repeated is scored row by row; labels that are NULL or contradict each other
-    for one id are left out; without usable labels every score is 0.5.
+    One in five ids (by CRC-32) is held out. The fit takes at most ``max_training_rows``
+    rows, those with the lowest hashed ids. Labels that are NULL or contradict each other
+    for one id are left out.
     """
-    counts = stored(with_statistics(docs), "text-statistics")
     known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality"), F.max("quality").alias("_most"))
              .where("quality = _most").drop("_most"))
     sample = (counts.where(id_remainder("doc_id", HELD_OUT_DIVISOR) != 0).join(known, "doc_id")
               .orderBy(F.xxhash64("doc_id"), *COUNTS).limit(max_training_rows).toPandas())
-    forest = fit_forest(features(sample), sample["quality"].to_numpy(np.float64))
+    return fit_forest(features(sample), sample["quality"].to_numpy(np.float64))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame,
+                  max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Quality score of every row of ``docs`` (``doc_id``, ``text``).
+
+    ``labels`` gives ``quality`` 0 or 1 for some ids; nothing but the text enters a score.
+    Empty and NULL texts are scored like any other, and repeated ids row by row; without
+    usable labels every score is 0.5.
+
+    Returns ``doc_id``, ``held_out`` (not used in the fit), ``score`` (0 to 1) and
+    ``predicted`` (1 from a score of 0.3).
+    """
+    counts = stored(with_statistics(docs), "text-statistics")
+    forest = fit_quality(counts, labels, max_training_rows)
 
     @F.pandas_udf("double")
     def score(columns: pd.DataFrame) -> pd.Series:
@@ -136,6 +145,18 @@ def score_quality(docs: DataFrame, labels: DataFrame,
     ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score 0.3 or more, with all their columns."""
+    forest = fit_quality(stored(with_statistics(docs), "text-statistics"), labels)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        counts = pd.DataFrame([text_statistics(t) for t in texts], columns=COUNTS)
+        return pd.Series(forest_scores(forest, features(counts)))
+
+    return docs.where(score("text") >= KEEP_SCORE)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all ``documents``, learnt from ``labels``."""
     return score_quality(read_table(spark, data_dir, "documents"),

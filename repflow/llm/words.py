@@ -25,7 +25,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
+#: A random number for each byte.
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -38,7 +39,8 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _stretches(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def stretch_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The polynomial of ``values`` over each stretch, whatever its place."""
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(_BASE, len(values)), out=total[1:])
     return (total[end] - total[start]) * _power(_INVERSE, len(values) + 1)[start]
@@ -56,13 +58,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash for each word of ``text`` (NULL: none)."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     start, end = word_bounds(raw)
-    return mixed(_stretches(_BYTE[raw], start, end))
+    return mixed(stretch_hashes(BYTES[raw], start, end))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` words, by its first word."""
     start = np.arange(max(len(words) - size + 1, 0))
-    return mixed(_stretches(words, start, start + size))
+    return mixed(stretch_hashes(words, start, start + size))
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
