@@ -9,7 +9,7 @@ coordinate is hit, so a signature costs one hash for each shingle and a few hund
 Documents whose signatures agree in a band of coordinates meet in a bucket. Each bucket
 compares its members with one of them, so there are no more pairs than members, and
 each pair is checked on whole shingle sets. Classes are the connected components of the
-links. Buckets that still hold several classes elect other leaders until no link is new.
+links. Buckets that still hold several classes elect other leaders in further sweeps.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 4
 COORDINATES = BANDS * BAND_SIZE
-ELECTIONS = 4  # ways to choose a bucket's leader
+SWEEPS = 4  # times that buckets elect a leader, at most
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,8 +121,10 @@ def connected(links: DataFrame) -> DataFrame:
 def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Classes (``node``, ``least``) of the contents that meet in ``members``' buckets.
 
-    In each sweep, every bucket elects a leader, and the members that aren't in its class
-    yet are compared with it. Sweeps go on, with other leaders, until one finds no link.
+    In each sweep, every bucket elects a leader, by an order that holds for all buckets, so
+    members that meet again mostly have the same one. Members that aren't in the leader's
+    class yet are compared with it, once. Later sweeps, with other leaders, find the links
+    that were not next to a leader; they end when one finds none, or after ``SWEEPS``.
     """
 
     @F.pandas_udf("boolean")
@@ -132,26 +134,27 @@ def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> Data
             return common / (len(a) + len(b) - common)
         return pd.Series([jaccard(a, b) >= similarity for a, b in zip(one, two)], dtype=bool)
 
-    classes, sweep = None, 0
-    while True:
-        if classes is None:  # few leaders at first: most links are found with any
-            placed, vote = members.withColumn("class", F.col("content")), F.col("band") % ELECTIONS
-        else:
-            placed = members.join(classes.toDF("content", "least"), "content", "left").withColumn(
-                "class", F.coalesce("least", "content"))
-            vote = F.col("band") + BANDS * sweep
+    placed, classes, compared = members.withColumn("class", F.col("content")), None, None
+    for sweep in range(SWEEPS):
         leaders = placed.groupBy("bucket").agg(F.min(F.struct(
-            F.xxhash64("content", vote).alias("rank"), "content", "class")).alias("leader"))
+            F.xxhash64("content", F.lit(sweep)).alias("rank"), "content", "class")).alias("leader"))
         pairs = (placed.join(leaders, "bucket").where("class != leader.class")
                  .select(F.least("content", "leader.content").alias("a"),
                          F.greatest("content", "leader.content").alias("b")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
         links = stored(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
                        .where(alike("one", "two")).select("a", "b"), "links")
         if classes is not None:
             if links.isEmpty():
-                return classes
+                break
             links = links.union(classes)
-        classes, sweep = connected(links), sweep + 1
+        classes = connected(links)
+        compared = pairs if compared is None else compared.union(pairs)
+        placed = members.join(classes.toDF("content", "least"), "content", "left").withColumn(
+            "class", F.coalesce("least", "content"))
+    return classes
 
 
 def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -192,9 +195,11 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets")
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text).view(np.int64) for text in texts], dtype=object)
+        # Half a hash tells the shingles of two texts apart.
+        return pd.Series([np.unique(shingles(text).astype(np.uint32)).view(np.int32)
+                          for text in texts], dtype=object)
 
     involved = stored(members.select("content").distinct().join(first, "content"), "involved")
     sets = stored(keyed.join(involved, "_text").where(keyed.doc_id.eqNullSafe(involved.doc_id))

@@ -108,7 +108,8 @@ def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                     "copies": copies, "_row": row, "start": start})
 
     alone = (
-        keyed.join(indexed, "_row").select("_row", "copies", "text", "_indexed")
+        keyed.select("_row", "text").join(indexed, "_row")
+        .select("_row", "copies", "text", "_indexed")
         .mapInPandas(windows, "hash bigint, copies bigint, _row bigint, start int")
         .groupBy("hash").agg(F.sum("copies").alias("n"), F.min("_row").alias("_row"),
                              F.min("start").alias("start"))

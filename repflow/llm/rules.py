@@ -27,11 +27,11 @@ GRID = 100  # cutoffs x / (1 + x) = 0.01, 0.02, ... for a rate x
 
 #: Rates that are high in bad texts.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("n_words"),
-    "upper_case": F.col("n_upper") / (F.col("n_lower") + 1),
-    "exclaims": F.col("n_exclaims") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
+    "symbols": "n_symbols / n_words",
+    "upper_case": "n_upper / (n_lower + 1)",
+    "exclaims": "n_exclaims / n_words",
+    "repeated_lines": "n_dup_lines / n_lines",
+    "repeated_words": "n_repeat_words / n_words",
 }
 
 
@@ -99,7 +99,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = stored(with_statistics(docs), "rule-statistics").withColumn("base_failed", failed)
     steps = [F.coalesce(F.floor(GRID * rate / (1 + rate)), F.lit(0)).cast("int").alias(rule)
-             for rule, rate in ((r, F.when(F.col("n_words") > 0, x)) for r, x in RULES.items())]
+             for rule, rate in ((r, F.when(F.col("n_words") > 0, F.expr(x))) for r, x in RULES.items())]
     judged = judged.select("*", _stratum().alias("stratum"), *steps)
 
     known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
