@@ -74,22 +74,19 @@ class Codec:
 
     def _keeps_border(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces by rank leaves them apart."""
-        known = self.borders.get((left, right))
-        if known is None:
-            one, two = self.model.pieces[left], self.model.pieces[right]
-            parts, border, known = list(one + two), len(one), True
-            while known:
-                ranked = [(-self.model.scores[i], k) for k in range(len(parts) - 1)
-                          if (i := self.id_of.get(parts[k] + parts[k + 1])) is not None]
-                if not ranked:
-                    break
-                k = min(ranked)[1]
-                if k == border - 1:
-                    known = False
-                parts[k : k + 2] = [parts[k] + parts[k + 1]]
-                border -= k < border
-            self.borders[left, right] = known
-        return known
+        one, two = self.model.pieces[left], self.model.pieces[right]
+        parts, border, kept = list(one + two), len(one), True
+        while kept:
+            ranked = [(-self.model.scores[i], k) for k in range(len(parts) - 1)
+                      if (i := self.id_of.get(parts[k] + parts[k + 1])) is not None]
+            if not ranked:
+                break
+            k = min(ranked)[1]
+            kept = k != border - 1
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            border -= k < border
+        self.borders[left, right] = kept
+        return kept
 
     def _segment(self, part: str) -> np.ndarray:
         """Ids of one part of a text that no piece leaves."""
@@ -107,13 +104,22 @@ class Codec:
                 if best[done] is None:
                     best[done], begin[done] = best[done - 1] + self.floor, done - 1
 
+        borders = self.borders
         for end, (piece, size) in self.automaton.iter(part):
-            pass_unknown(end)
-            start = end + 1 - size
+            if done < end:
+                pass_unknown(end)
+            to = end + 1
+            if merges and best[to] is not None:
+                continue  # the one path to this position is known
+            start = to - size
+            before = last[start]
+            if merges and before != NO_PIECE:
+                kept = borders.get((before, piece))
+                if not (self._keeps_border(before, piece) if kept is None else kept):
+                    continue
             score = best[start] + scores[piece]
-            if best[end + 1] is None or score > best[end + 1]:
-                if not merges or last[start] == NO_PIECE or self._keeps_border(last[start], piece):
-                    best[end + 1], last[end + 1], begin[end + 1] = score, piece, start
+            if best[to] is None or score > best[to]:
+                best[to], last[to], begin[to] = score, piece, start
         pass_unknown(len(part))
         out: list[int] = []
         end = len(part)
@@ -162,8 +168,11 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = docs.sparkSession.sparkContext.broadcast(load_model(model_file)._asdict())
 
-    def run(batches):
-        codec = Codec(Model(**model.value))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A worker keeps the broadcast value, and so the codec with its known words.
+        if "codec" not in model.value:
+            model.value["codec"] = Codec(Model(**model.value))
+        codec = model.value["codec"]
         for batch in batches:
             ids = [codec.encode(text) for text in batch["text"]]
             yield pd.DataFrame({
