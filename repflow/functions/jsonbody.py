@@ -15,6 +15,7 @@ vectorised pandas UDF: Arrow batches in, one struct per body out.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -52,6 +53,9 @@ class _Fraction(float):
     """A number literal with a fraction or exponent."""
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject(_text):
     raise ValueError("non-standard constant")
 
@@ -92,6 +96,8 @@ def decode_one(text: str | None, fields: dict[str, str],
                 return out
         elif not isinstance(value, str):
             return out
+        else:
+            value = _LONE_SURROGATE.sub("\ufffd", value)  # half a character can't be stored
         values[name] = value
     out.update(values)
     out["ok"] = True

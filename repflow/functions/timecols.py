@@ -21,6 +21,16 @@ def from_micros(micros: Column) -> Column:
     return micros.cast("double") / F.lit(1_000_000.0)
 
 
+def as_utc(moment: dt.datetime) -> dt.datetime:
+    """The same moment with time zone UTC; a time without a zone is read as UTC.
+
+    Calendar days and months are then those of UTC, wherever the driver runs.
+    """
+    if moment.tzinfo is None:
+        return moment.replace(tzinfo=dt.timezone.utc)
+    return moment.astimezone(dt.timezone.utc)
+
+
 def month_cutoff(as_of: dt.datetime) -> dt.datetime:
     """One calendar month back with day overflow carried forward.
 

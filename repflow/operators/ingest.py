@@ -39,8 +39,10 @@ def unique_calls(api_requests: DataFrame) -> DataFrame:
 
 
 def calls_to(api_requests: DataFrame, method: str, route_regex: str) -> DataFrame:
-    calls = unique_calls(api_requests)
-    return calls.filter((F.col("method") == method) & F.col("route").rlike(route_regex))
+    """Calls of one kind, once each. Copies are equal, so the filter comes first and
+    reaches the scan; only the calls that remain are shuffled."""
+    route = F.regexp_extract(F.col("path"), r"^[^?]*", 0)
+    return unique_calls(api_requests.filter((F.col("method") == method) & route.rlike(route_regex)))
 
 
 def _first_per(df: DataFrame, keys: list[str], flag: str) -> DataFrame:

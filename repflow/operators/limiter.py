@@ -46,9 +46,9 @@ def address_key(remote_addr: Column) -> Column:
 
 
 def auth_attempts(api_requests: DataFrame) -> DataFrame:
-    calls = api_requests.dropDuplicates(["req_id"]).withColumn(
-        "_route", F.regexp_extract(F.col("path"), r"^[^?]*", 0))
-    return calls.filter((F.col("method") == "POST") & F.col("_route").isin(*AUTH_ROUTES)).select(
+    route = F.regexp_extract(F.col("path"), r"^[^?]*", 0)
+    calls = api_requests.filter((F.col("method") == "POST") & route.isin(*AUTH_ROUTES))
+    return calls.dropDuplicates(["req_id"]).select(
         "req_id", "ts", address_key(F.col("remote_addr")).alias("addr_key"),
         F.unix_micros("ts").alias("ts_us"))
 

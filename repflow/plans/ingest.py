@@ -133,14 +133,16 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _calls(spark, data_dir, "DELETE", PROFILE_ROUTE)
     outcomes, new = I.erase_users(calls, tables)
     outcomes.write.mode("errorifexists").parquet(workspace_path(spark, "erase", "outcomes"))
-    sides = None
+    # A row of zeros for each table, so that empty tables are reported too.
+    sides = spark.createDataFrame([(name, 0, 0) for name in SOCIAL_TABLES],
+                                  "table_name string, _before int, _after int")
     for name in SOCIAL_TABLES:
         after = write_snapshot(spark, new[name], name)
         both = tables[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_before"),
                                    F.lit(0).alias("_after")).unionByName(
             after.select(F.lit(name).alias("table_name"), F.lit(0).alias("_before"),
                          F.lit(1).alias("_after")))
-        sides = both if sides is None else sides.unionByName(both)
+        sides = sides.unionByName(both)
     return sides.groupBy("table_name").agg(
         F.sum("_before").cast("bigint").alias("rows_before"),
         F.sum("_after").cast("bigint").alias("rows_after"),

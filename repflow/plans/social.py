@@ -10,17 +10,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from repflow.functions.text import strip_unicode
+from repflow.functions.timecols import as_utc
 from repflow.operators import social as L
+from repflow.operators.ranking import with_global_position
 from repflow.session import workspace_path
 from repflow.sources.tables import load_table, load_tables
 
 DEFAULT_WINDOW = "month"
 DEFAULT_VIEWER = 1
+SHORT_WINDOWS = ["30s", "minute"]
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> dt.datetime:
-    return as_of or L.default_as_of(load_table(spark, data_dir, "rep_sessions"))
+    return as_utc(as_of) if as_of else L.default_as_of(load_table(spark, data_dir, "rep_sessions"))
 
 
 def window_totals(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW,
@@ -61,6 +66,48 @@ def friends_leaderboard(spark: SparkSession, data_dir: str, window: str = DEFAUL
     return L.friends_leaderboard(board, t["users"], t["friendships"], when)
 
 
+def global_leaderboard_windows(spark: SparkSession, data_dir: str,
+                               as_of: dt.datetime | None = None) -> DataFrame:
+    """The global board for the last 30 seconds and the last minute, with places."""
+    when = _as_of(spark, data_dir, as_of)
+    boards = [
+        with_global_position(global_leaderboard(spark, data_dir, key, when), L.board_order())
+        .select(F.lit(key).alias("window_key"), "position", *L.BOARD_COLUMNS)
+        for key in SHORT_WINDOWS
+    ]
+    return boards[0].unionByName(boards[1])
+
+
+def friends_leaderboard_windows(spark: SparkSession, data_dir: str,
+                                as_of: dt.datetime | None = None) -> DataFrame:
+    """Every viewer's friends board for the last 30 seconds and the last minute."""
+    when = _as_of(spark, data_dir, as_of)
+    boards = [
+        friends_leaderboard(spark, data_dir, key, when)
+        .select(F.lit(key).alias("window_key"), "viewer_id", *L.BOARD_COLUMNS)
+        for key in SHORT_WINDOWS
+    ]
+    return boards[0].unionByName(boards[1]).orderBy("window_key", "viewer_id", *L.board_order())
+
+
+def profile_lookup(spark: SparkSession, data_dir: str, viewer_id: int = DEFAULT_VIEWER,
+                   username: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """One profile card for a name as typed; no row for an unknown name or no viewer.
+
+    White space around the name is dropped. Without a name, the card is that of the user
+    with the lowest id above the viewer's.
+    """
+    t = load_tables(spark, data_dir, "users", "rep_sessions", "device_tokens", "friendships")
+    if username is None:
+        found = t["users"].where(F.col("id") > viewer_id).orderBy("id").select("username").first()
+    else:
+        found = spark.range(1).select(strip_unicode(F.lit(username))).first()
+    name = found[0] if found and viewer_id else ""
+    users = t["users"].where(F.lit(bool(name)))
+    return L.profiles(users, t["rep_sessions"], t["device_tokens"], t["friendships"],
+                      _as_of(spark, data_dir, as_of), viewer_id, name)
+
+
 def leaderboard_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.rank_and_badge(global_leaderboard(spark, data_dir))
 

@@ -12,12 +12,12 @@ r AS (SELECT user_id, reps, created_at AT TIME ZONE 'UTC' AS ts FROM rep_session
 u AS (SELECT id, username, created_at FROM users, p
       WHERE created_at AT TIME ZONE 'UTC' <= p.as_of),
 days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM r, p WHERE ts <= p.as_of),
-ranked_days AS (SELECT user_id, d, row_number() OVER (PARTITION BY user_id ORDER BY d DESC) AS rn
-                FROM days),
-streaks AS (SELECT user_id,
-                   CAST(count(*) FILTER (WHERE d = CAST(p.as_of AS DATE) - CAST(rn - 1 AS INTEGER))
-                        AS INTEGER) AS streak_days
-            FROM ranked_days, p GROUP BY user_id),
+steps AS (SELECT user_id, d, d - lag(d) OVER (PARTITION BY user_id ORDER BY d) AS gap FROM days),
+runs AS (SELECT user_id, max(d) AS ends, max(d) FILTER (WHERE gap IS NULL OR gap <> 1) AS begins
+         FROM steps GROUP BY user_id),
+streaks AS (SELECT user_id, CAST(CASE WHEN ends = CAST(p.as_of AS DATE) THEN ends - begins + 1
+                                 ELSE 0 END AS INTEGER) AS streak_days
+            FROM runs, p),
 first_tokens AS (SELECT user_id, min(created_at) AS first_registered_at FROM device_tokens, p
                  WHERE created_at AT TIME ZONE 'UTC' <= p.as_of GROUP BY user_id),
 founder_rows AS (SELECT CAST(row_number() OVER (ORDER BY first_registered_at, user_id) AS INTEGER)

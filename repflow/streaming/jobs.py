@@ -338,7 +338,8 @@ def leaderboard_stream(spark: SparkSession, reps: DataFrame, users: DataFrame, t
         _write_batch(dated.select("user_id", F.col("day").alias("activity_day")).distinct(),
                      f"{out}/active_days", batch_id)
         _write_batch(df.agg(F.max("created_at").alias("newest")), f"{out}/newest", batch_id)
-        as_of = session.read.parquet(f"{out}/newest").agg(F.max("newest")).first()[0]
+        as_of = L.default_as_of(session.read.parquet(f"{out}/newest").withColumnRenamed(
+            "newest", "created_at"))
         if as_of is None:
             return
         cutoff = window_cutoff(as_of, window)

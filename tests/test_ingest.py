@@ -237,3 +237,10 @@ def test_audit_finds_each_rule(spark):
             ("friend_requests", "bad_status", "3"),
             ("friend_requests", "duplicate_pending_pair", "1"),
             ("friend_requests", "duplicate_pending_pair", "2")} <= found
+
+
+def test_half_a_character_in_a_body_is_replaced():
+    from repflow.functions.jsonbody import REP_FIELDS, decode_one
+
+    found = decode_one('{"reps": 5, "source": "a\\ud83dbc"}', REP_FIELDS)  # made-up broken text
+    assert found["ok"] and found["source"] == "a�bc"

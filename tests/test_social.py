@@ -144,3 +144,38 @@ def test_single_viewer_and_single_profile(spark, sf001):
     assert len(cards) == 1 and cards[0].is_self
     assert L.profiles(t["users"], t["rep_sessions"], t["device_tokens"], t["friendships"],
                       as_of, 1, "no such name").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
+def test_days_are_utc_wherever_the_driver_runs(spark, monkeypatch, zone):
+    import time
+
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        now = dt.datetime(2026, 3, 1, 2, 0, tzinfo=UTC)
+        reps = reps_table(spark, [(1, 5, now), (1, 6, now - dt.timedelta(days=1)),
+                                  (1, 7, dt.datetime(2026, 1, 31, 12, 0, tzinfo=UTC))])
+        as_of = L.default_as_of(reps)
+        assert as_of == now and as_of.utcoffset() == dt.timedelta(0)
+        assert [r.streak_days for r in L.current_streaks(reps, as_of).collect()] == [2]
+        assert window_cutoff(as_of, "month") == dt.datetime(2026, 2, 1, 2, 0, tzinfo=UTC)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_short_boards_and_profile_lookup(spark, sf001):
+    board = social.global_leaderboard_windows(spark, sf001).collect()
+    totals = {key: {r.username: r.total_reps for r in board if r.window_key == key}
+              for key in ("30s", "minute")}
+    assert totals["30s"].keys() == totals["minute"].keys()
+    assert all(n <= totals["minute"][name] for name, n in totals["30s"].items())
+    assert sorted(r.position for r in board if r.window_key == "30s") == list(
+        range(1, len(totals["30s"]) + 1))
+    assert social.friends_leaderboard_windows(spark, sf001).count() >= len(board)
+    name = social.profile_lookup(spark, sf001).collect()[0].username
+    found = social.profile_lookup(spark, sf001, username=f" {name}\t").collect()
+    assert [r.username for r in found] == [name] and not found[0].is_self
+    assert social.profile_lookup(spark, sf001, username="no such user").count() == 0
+    assert social.profile_lookup(spark, sf001, viewer_id=0, username=name).count() == 0
