@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,15 +196,24 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets")
 
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor().compress
+        return pd.Series([pack((text or "").encode("utf-8", "replace")) for text in texts],
+                         dtype=object)
+
     @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    def whole(packs: pd.Series) -> pd.Series:
         # Half a hash tells the shingles of two texts apart.
-        return pd.Series([np.unique(shingles(text).astype(np.uint32)).view(np.int32)
-                          for text in texts], dtype=object)
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pd.Series([np.unique(shingles(unpack(pack).decode()).astype(np.uint32))
+                          .view(np.int32) for pack in packs], dtype=object)
 
     involved = stored(members.select("content").distinct().join(first, "content"), "involved")
-    sets = stored(keyed.join(involved, "_text").where(keyed.doc_id.eqNullSafe(involved.doc_id))
-                  .dropDuplicates(["content"]).select("content", whole("text").alias("set")), "sets")
+    # All texts may cross the network here, so they do it well compressed.
+    sent = keyed.select("doc_id", "_text", packed("text").alias("pack"))
+    sets = stored(sent.join(involved, "_text").where(sent.doc_id.eqNullSafe(involved.doc_id))
+                  .dropDuplicates(["content"]).select("content", whole("pack").alias("set")), "sets")
     classes = link_members(members, sets, similarity)
 
     named = first.join(classes, F.col("content") == F.col("node"), "left").select(
