@@ -3,9 +3,9 @@ limiter, rep ingest and live leaderboard.
 
 Every sink is a ``foreachBatch`` that writes into a folder named by the batch
 id with overwrite, so a batch replayed after a failure replaces its own output
-instead of adding to it. Keyed state (recording flag, phase machine, limiter
-history) lives in the state store behind ``applyInPandasWithState`` and
-survives restarts through the checkpoint.
+instead of adding to it. What the capture logger and the phase machine know of earlier
+batches (markers, device states) lies in such folders too; the limiter's history lives
+in the state store behind ``applyInPandasWithState``. Both survive restarts.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from repflow.operators import ingest as I
 from repflow.operators import limiter as Z
 from repflow.operators import social as L
 from repflow.operators import telemetry as TM
+from repflow.operators.keyed import carry_last, sorted_scan
 from repflow.operators.telemetry import phase_init, phase_step
 from repflow.schemas import CHANNELS
 from repflow.session import workspace_path
@@ -36,7 +37,6 @@ from repflow.streaming.sources import read_table_stream, run_to_end
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 JSON_STATE = T.StructType([T.StructField("json", T.StringType())])
-PHASE_COLUMNS = [f.name for f in TM.PHASE_SCHEMA.fields]
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
@@ -75,120 +75,181 @@ def _run_twice(make_query) -> None:
 
 # -- capture logger -----------------------------------------------------------------------
 
-CAPTURE_OUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("device_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
-    T.StructField("device_ts_s", T.DoubleType()),
+SAMPLE_COLUMNS = ["device_id", "ts", "seq", "device_ts_s", *CHANNELS]
+EVENT_COLUMNS = ["device_id", "ts", "seq", "device_ts_ms", "event", "value", "state"]
+DECISION_SCHEMA = T.StructType([
+    T.StructField("device_id", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("seq", T.LongType()), T.StructField("device_ts_s", T.DoubleType()),
     *[T.StructField(c, T.DoubleType()) for c in CHANNELS],
-    T.StructField("device_ts_ms", T.LongType()), T.StructField("event", T.StringType()),
-    T.StructField("value", T.DoubleType()), T.StructField("state", T.StringType()),
+    T.StructField("recorded", T.BooleanType()),
 ])
-CAPTURE_STATE = T.StructType([T.StructField("last_seq", T.LongType()),
-                              T.StructField("on", T.BooleanType())])
 
 
-def decoded_line_stream(lines: DataFrame) -> DataFrame:
+def decoded_lines(lines: DataFrame) -> DataFrame:
     """Per line: recording marker, sample values and event values (NULL when not that kind)."""
-    data = lines.withColumn("_s", TM.strip_unicode("line"))
     parts = TM._fields()
     name = F.when(TM._is_event(), F.get(parts, 2))
     marker = (
         F.when((name == "RECORDING_START") | (F.col("_s") == "RECORDING"), F.lit(True))
         .when(name.startswith("SESSION_STOPPED") | (F.col("_s") == "STOPPED"), F.lit(False))
     )
-    return data.select(
+    return TM.unique_lines(lines).select(
         "device_id", "ts", "seq", marker.alias("marker"),
         TM._is_sample().alias("is_sample"), TM._is_event().alias("is_event"),
         *TM._sample_values(parts), *TM._event_values(parts),
     )
 
 
-def _capture_fn(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    last_seq, on = (state.get if state.exists else (None, False))
-    pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    out = []
-    names = [f.name for f in CAPTURE_OUT.fields]
-    for r in pdf.to_dict("records"):
-        if r["marker"] is not None and not pd.isna(r["marker"]):
-            on = bool(r["marker"])
-        if r["is_sample"] and on:
-            out.append({**{n: None for n in names}, **{k: r[k] for k in
-                        ["device_id", "ts", "seq", "device_ts_s", *CHANNELS]}, "kind": "sample"})
-        if r["is_event"]:
-            out.append({**{n: None for n in names}, **{k: r[k] for k in
-                        ["device_id", "ts", "seq", "device_ts_ms", "event", "value", "state"]},
-                        "kind": "event"})
-        last_seq = int(r["seq"])
-    state.update((last_seq, bool(on)))
-    if out:
-        yield pd.DataFrame(out, columns=names)
-
-
 def capture_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str):
-    decoded = decoded_line_stream(lines)
-    keyed = decoded.groupBy("device_id").applyInPandasWithState(
-        _capture_fn, CAPTURE_OUT, CAPTURE_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Decide for each sample, as lines arrive, whether its device was recording.
 
+    The markers of all batches are kept, so a late sample takes the last marker before
+    its own ``seq``. A late marker decides again on the earlier samples that follow it; the
+    newest decision on a sample holds (``captured_samples``). The CSV folders get each
+    batch's samples and events as they were decided at that time.
+    """
     def sink(df: DataFrame, batch_id: int) -> None:
-        samples = df.filter(F.col("kind") == "sample").select(
-            "device_id", "ts", "seq", "device_ts_s", *CHANNELS)
-        _write_batch(samples, f"{out_dir}/samples_table", batch_id)
-        _write_batch(df.filter(F.col("kind") == "event").select(
-            "device_id", "ts", "seq", "device_ts_ms", "event", "value", "state"),
-            f"{out_dir}/events_table", batch_id)
-        TM.capture_lines(samples).select("device_id", "csv_line").write.mode("overwrite") \
-            .partitionBy("device_id").text(_batch_dir(f"{out_dir}/samples_csv", batch_id))
-
-    return _start(keyed, sink, checkpoint, "capture_device_logs")
+        session = df.sparkSession
+        _write_batch(decoded_lines(df), f"{out_dir}/lines", batch_id)
+        fresh = session.read.parquet(_batch_dir(f"{out_dir}/lines", batch_id))
+        _write_batch(fresh.filter("marker IS NOT NULL").select("device_id", "seq", "marker"),
+                     f"{out_dir}/markers", batch_id)
+        known = session.read.parquet(f"{out_dir}/markers").filter(F.col("batch_id") <= batch_id)
+        samples = fresh.filter("is_sample").select(*SAMPLE_COLUMNS, F.lit(True).alias("fresh"))
+        # In an ordered stream no earlier sample lies past a new marker, and the file
+        # statistics on ``seq`` spare reading any.
+        first = known.filter(F.col("batch_id") == batch_id).agg(F.min("seq")).first()[0]
+        if batch_id > 0 and first is not None:
+            earlier = session.read.parquet(f"{out_dir}/samples_table").filter(
+                (F.col("batch_id") < batch_id) & (F.col("seq") > first))
+            samples = samples.unionByName(
+                earlier.select(*SAMPLE_COLUMNS, F.lit(False).alias("fresh")))
+        markers = known.select("device_id", "seq", F.struct(
+            F.col("marker").alias("on"), (F.col("batch_id") == batch_id).alias("new")).alias("_m"))
+        decided = carry_last(samples.unionByName(markers, allowMissingColumns=True),
+                             "device_id", "seq", "_m", "_last")
+        _write_batch(
+            decided.filter(F.col("fresh") | (~F.col("fresh") & F.col("_last.new")))
+            .select(*SAMPLE_COLUMNS, F.coalesce("_last.on", F.lit(False)).alias("recorded"))
+            .dropDuplicates(["device_id", "seq"]), f"{out_dir}/samples_table", batch_id)
+        events = fresh.filter("is_event").select(*EVENT_COLUMNS)
+        _write_batch(events, f"{out_dir}/events_table", batch_id)
+        recorded = session.read.parquet(_batch_dir(f"{out_dir}/samples_table", batch_id)).filter(
+            "recorded")
+        TM.write_capture(TM.capture_lines(recorded), _batch_dir(f"{out_dir}/samples_csv", batch_id),
+                         TM.SAMPLE_HEADER, "overwrite")
+        TM.write_capture(TM.event_capture_lines(events),
+                         _batch_dir(f"{out_dir}/events_csv", batch_id), TM.EVENT_HEADER, "overwrite")
+
+    return _start(lines, sink, checkpoint, "capture_device_logs")
+
+
+def captured_samples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Samples that the newest decision on them counts as recorded."""
+    decisions = _read_batches(spark, f"{out_dir}/samples_table", DECISION_SCHEMA)
+    newest = Window.partitionBy("device_id", "seq").orderBy(F.col("batch_id").desc())
+    return decisions.withColumn("_r", F.row_number().over(newest)).filter(
+        (F.col("_r") == 1) & F.col("recorded")).select(*SAMPLE_COLUMNS)
 
 
 def stream_capture_device_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     base = workspace_path(spark, "streams", "capture")
     _run_twice(lambda: capture_stream(spark, read_table_stream(spark, data_dir, "device_lines"),
                                       f"{base}/out", f"{base}/checkpoint"))
-    schema = T.StructType([f for f in CAPTURE_OUT.fields
-                           if f.name in ["device_id", "ts", "seq", "device_ts_s", *CHANNELS]])
-    return _read_batches(spark, f"{base}/out/samples_table", schema).select(
-        "device_id", "ts", "seq", "device_ts_s", *CHANNELS)
+    return captured_samples(spark, f"{base}/out")
 
 
 # -- device phases --------------------------------------------------------------------------
 
-def _phase_fn(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    saved = json.loads(state.get[0]) if state.exists else None
-    st = saved["st"] if saved else phase_init()
-    last = tuple(saved["last"]) if saved and saved["last"] else None
-    pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates(["kind", "seq"])
-    pdf = pdf.sort_values(["device_ts_ms", "kind", "seq"])
-    out = []
-    for r in pdf.to_dict("records"):
-        k = (int(r["device_ts_ms"]), int(r["kind"]), int(r["seq"]))
-        if last is not None and k <= last:
-            continue  # late row: its place in the device's history has passed
-        out.extend(phase_step(st, r))
-        last = k
-    state.update((json.dumps({"st": st, "last": list(last) if last else None}),))
-    if out:
-        yield pd.DataFrame(out, columns=PHASE_COLUMNS)
+PLACE = ["device_ts_ms", "kind", "seq"]  # the order of a device's rows
+RESUME_ROWS = 1000  # rows of a device without an event after which its state is stored
+PHASE_OUT = T.StructType([*TM.PHASE_SCHEMA.fields, T.StructField("kind", T.IntegerType()),
+                          T.StructField("resume", T.StringType())])
+
+
+def _resumed_step(held: dict, r: dict) -> list[tuple]:
+    """``phase_step`` from the state in the first row's ``resume``; the output carries the
+    state after events, and now and then between them."""
+    if not held:
+        held.update(st=json.loads(r["resume"]) if r["resume"] else phase_init(), rows=0)
+    out = phase_step(held["st"], r)
+    held["rows"] += 1
+    keep = any(row[3] == "event" for row in out) or held["rows"] >= RESUME_ROWS
+    if keep:
+        held["rows"] = 0
+    state = json.dumps(held["st"]) if keep else None
+    return [(*row, r["kind"], state) for row in out]
+
+
+def phase_stream(spark: SparkSession, readings: DataFrame, commands: DataFrame, out: str,
+                 checkpoint: str):
+    """Keep the phases of all devices current, in whatever order their rows arrive.
+
+    Each batch runs a device again from the last stored state before its first new row.
+    That replaces what earlier batches said about later rows (``current_phases``).
+    """
+    place = F.struct(*PLACE)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        session = df.sparkSession
+        _write_batch(df, f"{out}/rows", batch_id)
+        rows = session.read.parquet(f"{out}/rows").filter(F.col("batch_id") <= batch_id)
+        start = rows.filter(F.col("batch_id") == batch_id).groupBy("device_id").agg(
+            F.min(place).alias("first"))
+        if batch_id > 0:
+            states = _live_phases(session, out, batch_id).filter("resume IS NOT NULL").select(
+                "device_id", place.alias("after"), "resume")
+            found = states.join(start, "device_id").filter("after < first").groupBy(
+                "device_id").agg(F.max(F.struct("after", "resume")).alias("s"))
+            start = start.join(found, "device_id", "left").select(
+                "device_id", F.col("s.after").alias("after"), F.col("s.resume").alias("resume"))
+        else:
+            start = start.select("device_id", F.lit(None).cast(
+                "struct<device_ts_ms:bigint,kind:int,seq:bigint>").alias("after"),
+                F.lit(None).cast("string").alias("resume"))
+        _write_batch(start, f"{out}/starts", batch_id)
+        start = session.read.parquet(_batch_dir(f"{out}/starts", batch_id))
+        again = rows.drop("batch_id").join(start, "device_id").filter(
+            F.col("after").isNull() | (place > F.col("after"))).drop("after").dropDuplicates(
+            ["device_id", "kind", "seq"])
+        _write_batch(sorted_scan(again, ["device_id"], PLACE, dict, _resumed_step, PHASE_OUT),
+                     f"{out}/phases", batch_id)
+
+    return _start(TM.device_rows(readings, commands), sink, checkpoint, "session_phases")
+
+
+def _live_phases(spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame:
+    """Output rows that no later batch (below ``before_batch``) has replaced."""
+    phases, starts = spark.read.parquet(f"{out}/phases"), spark.read.parquet(f"{out}/starts")
+    if before_batch is not None:
+        phases = phases.filter(F.col("batch_id") < before_batch)
+        starts = starts.filter(F.col("batch_id") < before_batch)
+    # What later batches left standing ends at the earliest place they started after.
+    later = Window.partitionBy("device_id").orderBy(F.col("batch_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ends = starts.select(
+        "device_id", "batch_id", F.count("*").over(later).alias("_later"),
+        F.max(F.col("after").isNull()).over(later).alias("_all"),
+        F.min("after").over(later).alias("_end"))
+    return phases.join(ends, ["device_id", "batch_id"]).filter(
+        (F.col("_later") == 0) | (~F.col("_all") & (F.struct(*PLACE) <= F.col("_end")))).drop(
+        "_later", "_all", "_end")
+
+
+def current_phases(spark: SparkSession, out: str) -> DataFrame:
+    """Phases and events of all rows that have arrived (none yet: an empty table)."""
+    if not _exists(spark, f"{out}/phases"):
+        return spark.createDataFrame([], TM.PHASE_SCHEMA)
+    return _live_phases(spark, out).select(*TM.PHASE_SCHEMA.names)
 
 
 def stream_session_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     base = workspace_path(spark, "streams", "phases")
-    out = f"{base}/out"
-
-    def make():
-        readings = read_table_stream(spark, data_dir, "readings")
-        commands = read_table_stream(spark, data_dir, "device_commands")
-        merged = TM.merged_device_stream(readings, commands)
-        keyed = merged.groupBy("device_id").applyInPandasWithState(
-            _phase_fn, TM.PHASE_SCHEMA, JSON_STATE, "append", GroupStateTimeout.NoTimeout)
-        return _start(keyed, lambda df, b: _write_batch(df, out, b), f"{base}/checkpoint",
-                      "session_phases")
-
-    _run_twice(make)
-    return _read_batches(spark, out, TM.PHASE_SCHEMA).drop("batch_id")
+    _run_twice(lambda: phase_stream(
+        spark, read_table_stream(spark, data_dir, "readings"),
+        read_table_stream(spark, data_dir, "device_commands"), f"{base}/out",
+        f"{base}/checkpoint"))
+    return current_phases(spark, f"{base}/out")
 
 
 # -- attempt limiter -------------------------------------------------------------------------

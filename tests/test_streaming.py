@@ -56,16 +56,30 @@ def run_in_two_parts(make_query):
     run_to_end(make_query(None))
 
 
-def test_capture_stream_equals_batch(spark, split_dir, sf001):
-    base = tempfile.mkdtemp(prefix="cap-", dir="/tmp")
-    run_in_two_parts(lambda n: J.capture_stream(
-        spark, read_table_stream(spark, split_dir, "device_lines", n), f"{base}/out",
-        f"{base}/ck"))
-    cols = ["device_id", "seq", "device_ts_s", "tof_mm"]
-    got = spark.read.parquet(f"{base}/out/samples_table")
+@pytest.fixture(scope="module")
+def mixed_dir(spark, sf001):
+    """Device rows in three files each, dealt by a hash, so most arrive out of order; some
+    rows arrive twice."""
+    folder = tempfile.mkdtemp(prefix="mixed-", dir="/tmp")
+    for name in ["device_lines", "readings", "device_commands"]:
+        df = load_table(spark, sf001, name)
+        for i in range(3):
+            again = (F.xxhash64("seq") % 50 == 0) & (F.lit(i) == 2)
+            df.filter((F.pmod(F.xxhash64("seq"), F.lit(3)) == i) | again).coalesce(1).write.mode(
+                "append").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("arrival", ["split_dir", "mixed_dir"])
+def test_capture_stream_equals_batch(spark, arrival, sf001, request):
+    folder, base = request.getfixturevalue(arrival), tempfile.mkdtemp(prefix="cap-", dir="/tmp")
+    for n in (1, 1):  # the second run finds nothing new
+        run_to_end(J.capture_stream(spark, read_table_stream(spark, folder, "device_lines", n),
+                                    f"{base}/out", f"{base}/ck"))
+    got = J.captured_samples(spark, f"{base}/out")
     want = T.gate_recording(load_table(spark, sf001, "device_lines"))
-    assert rows(got, cols) == rows(want, cols)
-    assert got.select("seq").distinct().count() == got.count()
+    assert spark.read.parquet(f"{base}/out/lines").select("batch_id").distinct().count() > 2
+    assert rows(got, want.columns) == rows(want, want.columns)
 
 
 def test_throttle_stream_equals_batch(spark, split_dir, sf001):
@@ -108,23 +122,18 @@ def test_live_board_equals_batch(spark, split_dir, sf001):
     assert boards.select("batch_id").distinct().count() >= 2
 
 
-def test_phase_stream_equals_batch(spark, split_dir, sf001):
-    base = tempfile.mkdtemp(prefix="ph-", dir="/tmp")
-
-    def make(n):
-        merged = T.merged_device_stream(read_table_stream(spark, split_dir, "readings", n),
-                                        read_table_stream(spark, split_dir, "device_commands", n))
-        keyed = merged.groupBy("device_id").applyInPandasWithState(
-            J._phase_fn, T.PHASE_SCHEMA, J.JSON_STATE, "append", "NoTimeout")
-        return J._start(keyed, lambda df, b: J._write_batch(df, f"{base}/out", b), f"{base}/ck",
-                        "phases_test")
-
-    run_in_two_parts(make)
-    got = spark.read.parquet(f"{base}/out").drop("batch_id")
+@pytest.mark.parametrize("arrival", ["split_dir", "mixed_dir"])
+def test_phase_stream_equals_batch(spark, arrival, sf001, request):
+    folder, base = request.getfixturevalue(arrival), tempfile.mkdtemp(prefix="ph-", dir="/tmp")
+    for n in (1, 1):
+        run_to_end(J.phase_stream(spark, read_table_stream(spark, folder, "readings", n),
+                                  read_table_stream(spark, folder, "device_commands", n),
+                                  f"{base}/out", f"{base}/ck"))
+    got = J.current_phases(spark, f"{base}/out")
     want = T.session_phases(load_table(spark, sf001, "readings"),
                             load_table(spark, sf001, "device_commands"))
-    cols = [c for c in want.columns if c not in ("tof_smooth", "value")]
-    assert rows(got, cols) == rows(want, cols)
+    assert spark.read.parquet(f"{base}/out/rows").select("batch_id").distinct().count() > 2
+    assert rows(got, want.columns) == rows(want, want.columns)
 
 
 def test_latest_samples_stream_equals_batch(spark, split_dir, sf001):
