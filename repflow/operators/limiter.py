@@ -45,10 +45,12 @@ def address_key(remote_addr: Column) -> Column:
     )
 
 
-def auth_attempts(api_requests: DataFrame) -> DataFrame:
+def auth_attempts(api_requests: DataFrame, key: tuple[str, ...] = ("req_id",)) -> DataFrame:
+    """Sign-up and login calls, once for each ``key``. A stream with a watermark on ``ts``
+    adds ``ts`` to it (re-shipped calls are exact copies), so old ids leave the state."""
     route = F.regexp_extract(F.col("path"), r"^[^?]*", 0)
     calls = api_requests.filter((F.col("method") == "POST") & route.isin(*AUTH_ROUTES))
-    return calls.dropDuplicates(["req_id"]).select(
+    return calls.dropDuplicates(list(key)).select(
         "req_id", "ts", address_key(F.col("remote_addr")).alias("addr_key"),
         F.unix_micros("ts").alias("ts_us"))
 

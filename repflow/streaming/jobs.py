@@ -298,7 +298,8 @@ def throttle_stream(spark: SparkSession, requests: DataFrame, out: str, checkpoi
                     limit: int = Z.LIMIT, window_s: float = Z.WINDOW_S, late_s: float = LATE_S):
     """Decisions are re-issued when a late attempt changes them; the final
     decision of an attempt is the one from its latest batch."""
-    attempts = Z.auth_attempts(requests).withWatermark("ts", f"{int(late_s)} seconds")
+    attempts = Z.auth_attempts(requests.withWatermark("ts", f"{int(late_s)} seconds"),
+                               ("req_id", "ts"))
     keyed = attempts.groupBy("addr_key").applyInPandasWithState(
         _limiter_fn(limit, window_s, late_s), Z.RESULT_SCHEMA, JSON_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
