@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,9 @@ from repflow.llm.corpus import read_table
 SPACE = "▁"
 NO_PIECE = -1
 UNKNOWN_PENALTY = 10.0  # below the least score, for characters without a piece
-MAX_CACHED = 500_000
+MAX_CACHED = 300_000   # words, and borders of pieces, that a worker remembers
+LONGEST_CACHED = 40    # characters; longer words seldom come again
+ROWS_AT_ONCE = 500
 
 
 class Model(NamedTuple):
@@ -63,7 +66,7 @@ class Codec:
         self.automaton.make_automaton()
         self.floor = min(model.scores, default=0.0) - UNKNOWN_PENALTY
         self.borders: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         # If spaces only begin pieces, nothing joins a word to the next.
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.id_of)
         self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
@@ -85,33 +88,34 @@ class Codec:
             kept = k != border - 1
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
             border -= k < border
+        if len(self.borders) >= MAX_CACHED:
+            self.borders.clear()
         self.borders[left, right] = kept
         return kept
 
-    def _segment(self, part: str) -> np.ndarray:
-        """Ids of one part of a text that no piece leaves."""
+    def _segment(self, part: str) -> bytes:
+        """Ids of one part of a text that no piece leaves, as 32-bit numbers."""
         scores, merges = self.model.scores, self.model.merges
         best: list[float | None] = [0.0] + [None] * len(part)
         last = [NO_PIECE] * (len(part) + 1)
         begin = [0] * (len(part) + 1)
-        done = 0
 
         def pass_unknown(until: int) -> None:
             """Let characters that end no path stand for themselves."""
-            nonlocal done
-            while done < until:
-                done += 1
-                if best[done] is None:
-                    best[done], begin[done] = best[done - 1] + self.floor, done - 1
+            at = until
+            while best[at] is None:
+                at -= 1
+            for at in range(at + 1, until + 1):
+                best[at], begin[at] = best[at - 1] + self.floor, at - 1
 
         borders = self.borders
         for end, (piece, size) in self.automaton.iter(part):
-            if done < end:
-                pass_unknown(end)
             to = end + 1
             if merges and best[to] is not None:
                 continue  # the one path to this position is known
             start = to - size
+            if best[start] is None:
+                pass_unknown(start)
             before = last[start]
             if merges and before != NO_PIECE:
                 kept = borders.get((before, piece))
@@ -132,7 +136,7 @@ class Codec:
             elif not out or out[-1] != self.model.unknown:
                 out.append(self.model.unknown)
             end = begin[end]
-        return np.array(out[::-1], np.int32)
+        return array("i", out[::-1]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; a space is put before it. NULL and '' have none."""
@@ -142,11 +146,13 @@ class Codec:
         for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
             ids = self.known.get(part)
             if ids is None:
-                if len(self.known) >= MAX_CACHED:
-                    self.known.clear()
-                ids = self.known[part] = self._segment(part)
+                ids = self._segment(part)
+                if len(part) <= LONGEST_CACHED:
+                    if len(self.known) >= MAX_CACHED:
+                        self.known.clear()
+                    self.known[part] = ids
             found.append(ids)
-        return np.concatenate(found)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
@@ -173,10 +179,11 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         if "codec" not in model.value:
             model.value["codec"] = Codec(Model(**model.value))
         codec = model.value["codec"]
-        for batch in batches:
+        for batch in (whole[k : k + ROWS_AT_ONCE] for whole in batches
+                      for k in range(0, len(whole), ROWS_AT_ONCE)):
             ids = [codec.encode(text) for text in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_tokens": [len(x) for x in ids],
+                "doc_id": batch["doc_id"].astype("Int64").array, "n_tokens": [len(x) for x in ids],
                 "ids": ids, "round_trip": [codec.decode(x) == (text or "")
                                            for x, text in zip(ids, batch["text"])]})
 
