@@ -7,9 +7,10 @@ earliest dart of each coordinate. Nearly all elements get no dart before the las
 coordinate is hit, so a signature costs one hash for each shingle and a few hundred darts.
 
 Documents whose signatures agree in a band of coordinates meet in a bucket. Each bucket
-compares its members with one of them, so there are no more pairs than members, and
+first compares its members with one of them, so there are no more pairs than members, and
 each pair is checked on whole shingle sets. Classes are the connected components of the
-links. Buckets that still hold several classes elect other leaders in further sweeps.
+links. Members of buckets that still hold several classes are then paired by their rarest
+shingles, which finds every link that is left.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 4
 COORDINATES = BANDS * BAND_SIZE
-SWEEPS = 4  # times that buckets elect a leader, at most
+SWEEPS = 2  # times that buckets elect a leader before the rest is compared
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,13 +120,47 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def near_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different classes that can be as alike as ``similarity``.
+
+    ``sets`` has ``content``, ``class`` and ``set``. With all shingles in one order, the
+    rarest first, two sets that are alike share one of the first shingles of each: those
+    that are left when the least common part, less one, is taken off the end. So no pair is
+    lost, while a passage that many texts share brings together only texts with little else.
+    """
+    sized = sets.withColumn("size", F.size("set"))
+    held = sized.select("content", F.explode("set").alias("shingle"))
+    often = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of one text only come first in the order and meet nothing, so they're left out.
+    ranked = held.join(often, "shingle").groupBy("content").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    first = (
+        ranked.join(sized.select("content", "class", "size"), "content")
+        .withColumn("alone", F.col("size") - F.size("common"))
+        .withColumn("most", F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
+        .where("most > alone")
+        .select("content", "class", "size", "alone", F.posexplode(
+            F.expr("slice(common, 1, int(most - alone))")).alias("at", "first"))
+        # How many shingles can be common if this is the first one that is.
+        .select("content", "class", "size", F.expr("size - alone - at").alias("rest"),
+                F.col("first.shingle").alias("shingle")))
+    first = stored(first, "prefixes")
+    return (
+        first.alias("x").join(first.alias("y"), "shingle")
+        .where("x.content < y.content and x.class != y.class")
+        .where(F.expr("least(x.rest, y.rest)") + 1e-6
+               >= (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)))
+        .select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct())
+
+
 def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Classes (``node``, ``least``) of the contents that meet in ``members``' buckets.
 
     In each sweep, every bucket elects a leader, by an order that holds for all buckets, so
     members that meet again mostly have the same one. Members that aren't in the leader's
-    class yet are compared with it, once. Later sweeps, with other leaders, find the links
-    that were not next to a leader; they end when one finds none, or after ``SWEEPS``.
+    class yet are compared with it, once. This joins large groups with few comparisons.
+    Then all members of buckets that still hold several classes are compared with every
+    member of another class that can be alike, so that no link is missing.
     """
 
     @F.pandas_udf("boolean")
@@ -136,20 +171,25 @@ def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> Data
         return pd.Series([jaccard(a, b) >= similarity for a, b in zip(one, two)], dtype=bool)
 
     placed, classes, compared = members.withColumn("class", F.col("content")), None, None
-    for sweep in range(SWEEPS):
-        leaders = placed.groupBy("bucket").agg(F.min(F.struct(
-            F.xxhash64("content", F.lit(sweep)).alias("rank"), "content", "class")).alias("leader"))
-        pairs = (placed.join(leaders, "bucket").where("class != leader.class")
-                 .select(F.least("content", "leader.content").alias("a"),
-                         F.greatest("content", "leader.content").alias("b")).distinct())
+    for sweep in range(SWEEPS + 1):
+        if sweep < SWEEPS:
+            leaders = placed.groupBy("bucket").agg(F.min(F.struct(
+                F.xxhash64("content", F.lit(sweep)).alias("rank"), "content", "class"))
+                .alias("leader"))
+            pairs = (placed.join(leaders, "bucket").where("class != leader.class")
+                     .select(F.least("content", "leader.content").alias("a"),
+                             F.greatest("content", "leader.content").alias("b")).distinct())
+        else:
+            several = placed.groupBy("bucket").agg(
+                F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+            unsettled = placed.join(several, "bucket").select("content", "class").distinct()
+            pairs = near_pairs(sets.join(unsettled, "content"), similarity)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         links = stored(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
                        .where(alike("one", "two")).select("a", "b"), "links")
         if classes is not None:
-            if links.isEmpty():
-                break
             links = links.union(classes)
         classes = connected(links)
         compared = pairs if compared is None else compared.union(pairs)

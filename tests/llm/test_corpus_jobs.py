@@ -78,6 +78,27 @@ def test_near_duplicate_classes(docs):
     assert Counter(r["doc_id"] for r in kept.collect())[29] == 1
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up texts: one long passage in all, then words of their own; some have a near copy.
+    passage, made = prose(50, 300).split(), []
+    for i in range(120):
+        own = [f"{i}-{k}" for k in range(42)]
+        made.append(passage + own)
+        if i % 3 == 0:
+            made.append(passage + own[:8] + [f"{i}+{k}" for k in range(34)])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in made]
+    want = list(range(len(made)))
+    for b in range(len(made)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                want = [want[a] if x == want[b] else x for x in want]
+    assert 1 < len(set(want)) < len(made)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)],
+                                  "doc_id bigint, text string")
+    found = near_duplicates.classify(table).select("doc_id", "class_id")
+    assert rows(found) == sorted(enumerate(want), key=repr)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     names = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one = near_duplicates.dart_signature(names[:200], np.full(200, 1.5), 2048)
