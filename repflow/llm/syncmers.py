@@ -58,16 +58,16 @@ def closed_syncmers(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint(text: str) -> str:
     """Base64 of the lowest anchor hashes, ascending, then their first positions.
 
-    Texts shorter than ``K`` characters have one anchor, all of the text; the empty
-    text has the empty fingerprint.
+    Texts without a closed syncmer, such as all shorter than ``K`` characters, have one
+    anchor, all of the text; only the empty text has the empty fingerprint.
     """
     if not text:
         return ""
     chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    if len(chars) < K:
+    hashes, at = closed_syncmers(chars) if len(chars) >= K else ((), ())
+    if not len(hashes):
         whole = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=4).digest()
         return base64.b64encode(whole + bytes(4)).decode()
-    hashes, at = closed_syncmers(chars)
     if len(hashes) > 4 * ANCHORS:  # the lowest ones suffice unless many are repeats
         low = hashes <= np.partition(hashes, 3 * ANCHORS)[3 * ANCHORS]
         if len(np.unique(hashes[low])) > ANCHORS:

@@ -121,6 +121,15 @@ def test_fingerprints_of_edited_texts(docs, texts):
     assert by_id[20]["near_edited"] > 0.4 and by_id[5]["near_next"] < 0.3
 
 
+def test_fingerprints_tell_short_texts_apart():
+    short = [prose(i, 9)[:n] for n in range(1, 33) for i in range(20)]
+    marks = {text: syncmers.fingerprint(text) for text in short}
+    assert all(marks.values())
+    for n in range(16, 24):
+        one, two = prose(1, 9)[:n], prose(2, 9)[:n]
+        assert one != two and syncmers.likeness(marks[one], marks[two]) < 1
+
+
 def test_packing_covers_every_id(docs, texts):
     from tokenizers import Tokenizer
 
