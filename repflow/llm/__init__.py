@@ -13,6 +13,9 @@ job taking ``(spark, data_dir)`` that applies it to the exported tables:
   private_data   personal data found by shape and by context
   near_duplicates  classes of near-duplicate documents
   repeats        removal of passages that occur more than once
+  manifest       hash trees over a dataset, and proofs for single rows
+  id_files       token ids in compact, indexed files
+  spelling       words that differ by one character, and their usual form
 """
 
 import sys
