@@ -1,6 +1,7 @@
 """Decoding of API request bodies under the server's JSON rules.
 
-A body must start with one JSON object (text after it is ignored). Keys match
+A body must start with one JSON object (text after it is ignored); the literal ``null``
+counts as an object without keys, except at sign-up. Keys match
 field names case-insensitively and the last repeated key wins. An integer
 field accepts only an integer literal that fits in 64 bits, a string field
 only a string; ``null`` leaves the field at its zero value, unknown keys are
@@ -66,8 +67,11 @@ def make_decoder() -> json.JSONDecoder:
 
 
 def decode_one(text: str | None, fields: dict[str, str],
-               decoder: json.JSONDecoder | None = None) -> dict:
-    """Decode one body for the given field spec; ``ok`` is False when invalid."""
+               decoder: json.JSONDecoder | None = None, null_body: bool = True) -> dict:
+    """Decode one body for the given field spec; ``ok`` is False when invalid.
+
+    ``null_body`` tells whether a body that is ``null`` is valid, as an object without keys.
+    """
     decoder = decoder or make_decoder()
     out = {"ok": False, "reps": None, "source": None, "scope": None, "username": None,
            "token": None}
@@ -80,6 +84,8 @@ def decode_one(text: str | None, fields: dict[str, str],
         obj, _ = decoder.raw_decode(s)
     except (ValueError, RecursionError):
         return out
+    if obj is None and null_body:
+        obj = _Obj()
     if not isinstance(obj, _Obj):
         return out
     values = {name: (0 if kind == "int" else "") for name, kind in fields.items()}
@@ -104,12 +110,12 @@ def decode_one(text: str | None, fields: dict[str, str],
     return out
 
 
-def _decoder_udf(fields: dict[str, str]):
+def _decoder_udf(fields: dict[str, str], null_body: bool):
     @F.pandas_udf(BODY_TYPE)
     def decode(bodies: pd.Series) -> pd.DataFrame:
         decoder = make_decoder()
-        rows = [decode_one(None if b is None or b is pd.NA else b, fields, decoder)
-                for b in bodies]
+        rows = [decode_one(None if b is None or b is pd.NA else b, fields, decoder,
+                           null_body) for b in bodies]
         frame = pd.DataFrame(rows, columns=[f.name for f in BODY_TYPE.fields])
         frame["reps"] = frame["reps"].astype("Int64")
         return frame
@@ -117,6 +123,6 @@ def _decoder_udf(fields: dict[str, str]):
     return decode
 
 
-def decode_body(body: Column, fields: dict[str, str]) -> Column:
+def decode_body(body: Column, fields: dict[str, str], null_body: bool = True) -> Column:
     """Struct ``(ok, reps, source, scope, username, token)`` for each body."""
-    return _decoder_udf(dict(fields))(body)
+    return _decoder_udf(dict(fields), null_body)(body)

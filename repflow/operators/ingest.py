@@ -55,21 +55,15 @@ def _first_per(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 # -- rep submissions ------------------------------------------------------------------
 
-def attribute_submissions(calls: DataFrame, device_tokens: DataFrame,
-                          at_call_time: bool = False) -> DataFrame:
+def attribute_submissions(calls: DataFrame, device_tokens: DataFrame) -> DataFrame:
     """A logged-in call belongs to its user; otherwise the trimmed device
-    token's SHA-256 must match a registered token (registered no later than
-    the call when ``at_call_time``)."""
+    token's SHA-256 must match a registered token."""
     token = strip_unicode("device_token")
     owners = device_tokens.select(F.col("token_hash").alias("_hash"),
-                                  F.col("user_id").alias("_owner"),
-                                  F.col("created_at").alias("_registered"))
+                                  F.col("user_id").alias("_owner"))
     keyed = calls.withColumn("_tok", token).withColumn(
         "_hash_in", F.when(F.col("user_id") <= 0, F.sha2(F.col("_tok"), 256)))
-    cond = keyed["_hash_in"] == owners["_hash"]
-    if at_call_time:
-        cond = cond & (owners["_registered"] <= keyed["ts"])
-    joined = keyed.join(owners, cond, "left")
+    joined = keyed.join(owners, keyed["_hash_in"] == owners["_hash"], "left")
     logged_in = F.col("user_id") > 0
     outcome = (
         F.when(logged_in, F.lit("ok"))
@@ -103,11 +97,10 @@ def validate_rep_payloads(calls: DataFrame) -> DataFrame:
     )
 
 
-def ingest_reps(calls: DataFrame, device_tokens: DataFrame, at_call_time: bool = False
-                ) -> DataFrame:
+def ingest_reps(calls: DataFrame, device_tokens: DataFrame) -> DataFrame:
     """Outcome per submission: attribution rejection, else payload rejection,
     else ``created`` with the values to append."""
-    attributed = attribute_submissions(calls, device_tokens, at_call_time)
+    attributed = attribute_submissions(calls, device_tokens)
     checked = validate_rep_payloads(calls.select("req_id", "body")).select(
         "req_id", "reps", "source", "scope", F.col("outcome").alias("_payload"))
     joined = attributed.join(checked, "req_id", "left")
@@ -143,7 +136,7 @@ def append_reps(rep_sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
 def register_users(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Trimmed names of at least 3 bytes; a name equal to an existing user's or
     to one created by an earlier call is taken (case matters)."""
-    decoded = calls.withColumn("_b", decode_body(F.col("body"), AUTH_FIELDS)).withColumn(
+    decoded = calls.withColumn("_b", decode_body(F.col("body"), AUTH_FIELDS, null_body=False)).withColumn(
         "username", F.when(F.col("_b.ok"), strip_unicode(F.col("_b.username"))))
     existing = users.select(F.col("username"), F.lit(True).alias("_exists")).distinct()
     joined = decoded.join(existing, "username", "left")
@@ -230,6 +223,12 @@ def _pair(a: Column, b: Column) -> tuple[Column, Column]:
     return F.least(a, b).alias("_lo"), F.greatest(a, b).alias("_hi")
 
 
+def bad_friend_name(name: Column) -> Column:
+    """Whether a friend call's name can't be anyone's."""
+    size = F.octet_length(name)
+    return (size < 3) | (size > 32) | name.rlike("[ \t\r\n]")
+
+
 def submit_friend_requests(calls: DataFrame, users: DataFrame, friendships: DataFrame,
                            requests: DataFrame) -> DataFrame:
     """The server's checks in order, then a new pending request.
@@ -252,12 +251,11 @@ def submit_friend_requests(calls: DataFrame, users: DataFrame, friendships: Data
     ).groupBy("_lo", "_hi").agg(F.min("sender_user_id").alias("_pending_sender"))
     full = named.join(friend_pairs, ["_lo", "_hi"], "left").join(pending, ["_lo", "_hi"], "left")
 
-    size = F.octet_length("_name")
-    bad_name = (size < 3) | (size > 32) | F.col("_name").rlike("[ \t\r\n]")
     pre = (
         F.when(F.col("user_id") == 0, F.lit("not logged in"))
         .when(~F.col("_b.ok"), F.lit("invalid JSON"))
-        .when(bad_name, F.lit("username must be 3-32 characters with no spaces"))
+        .when(bad_friend_name(F.col("_name")),
+              F.lit("username must be 3-32 characters with no spaces"))
         .when(F.col("_target").isNull(), F.lit("user does not exist"))
         .when(F.col("_target") == F.col("user_id"),
               F.lit("cannot send a friend request to yourself"))
@@ -296,13 +294,8 @@ def append_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 REQUEST_ROUTE = r"^/api/friends/requests/([^/]+)(/accept|/deny)?$"
 
 
-def resolve_friend_requests(calls: DataFrame, requests: DataFrame, at_call_time: bool = False
-                            ) -> DataFrame:
-    """Accept, deny (receiver) and cancel (sender) of pending requests.
-
-    The first authorised call on a pending request wins; later ones find it
-    handled (accept says so, deny and cancel say not found).
-    """
+def resolution() -> tuple[Column, Column]:
+    """What a call on a friend request wants, and the request's id (NULL if it isn't one)."""
     action = (
         F.when(F.col("route").endswith("/accept"), F.lit("accept"))
         .when(F.col("route").endswith("/deny"), F.lit("deny"))
@@ -310,16 +303,21 @@ def resolve_friend_requests(calls: DataFrame, requests: DataFrame, at_call_time:
     )
     id_text = strip_unicode(F.regexp_extract(F.col("route"), REQUEST_ROUTE, 1))
     parsed = F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint"))
-    base = calls.withColumn("action", action).withColumn(
-        "request_id", F.when(parsed > 0, parsed))
+    return action, F.when(parsed > 0, parsed)
+
+
+def resolve_friend_requests(calls: DataFrame, requests: DataFrame) -> DataFrame:
+    """Accept, deny (receiver) and cancel (sender) of pending requests.
+
+    The first authorised call on a pending request wins; later ones find it
+    handled (accept says so, deny and cancel say not found).
+    """
+    action, request_id = resolution()
+    base = calls.withColumn("action", action).withColumn("request_id", request_id)
     reqs = requests.select(
         F.col("id").alias("_rid"), F.col("sender_user_id").alias("_sender"),
-        F.col("receiver_user_id").alias("_receiver"), F.col("status").alias("_status"),
-        F.col("created_at").alias("_made"))
-    cond = base["request_id"] == reqs["_rid"]
-    if at_call_time:
-        cond = cond & (reqs["_made"] <= base["ts"])
-    joined = base.join(reqs, cond, "left").drop("_rid", "_made")
+        F.col("receiver_user_id").alias("_receiver"), F.col("status").alias("_status"))
+    joined = base.join(reqs, base["request_id"] == reqs["_rid"], "left").drop("_rid")
     role_ok = F.when(F.col("action") == "cancel", F.col("_sender") == F.col("user_id")).otherwise(
         F.col("_receiver") == F.col("user_id"))
     eligible = (F.col("user_id") != 0) & F.col("request_id").isNotNull() & F.col(
@@ -382,27 +380,26 @@ def add_friendships(friendships: DataFrame, resolved: DataFrame) -> DataFrame:
 FRIEND_ROUTE = r"^/api/friends/([^/]+)$"
 
 
-def remove_friendships(calls: DataFrame, users: DataFrame, friendships: DataFrame,
-                       at_call_time: bool = False) -> tuple[DataFrame, DataFrame]:
+def unfriended_name() -> Column:
+    """The trimmed name that an unfriend call's path ends with, without percent escapes."""
+    raw = F.replace(F.regexp_extract(F.col("route"), FRIEND_ROUTE, 1), F.lit("+"), F.lit("%2B"))
+    return strip_unicode(F.try_url_decode(raw))
+
+
+def remove_friendships(calls: DataFrame, users: DataFrame, friendships: DataFrame
+                       ) -> tuple[DataFrame, DataFrame]:
     """Unfriend by name: delete both directions between caller and the named user.
 
     Returns ``(outcomes, new friendships)``. The first call on a pair that has
     an edge removes it; later calls on the pair find nothing.
     """
-    raw = F.regexp_extract(F.col("route"), FRIEND_ROUTE, 1)
-    decoded_name = F.expr("try_url_decode(replace(_raw, '+', '%2B'))")
-    base = calls.withColumn("_raw", raw).withColumn("_name", strip_unicode(decoded_name))
+    base = calls.withColumn("_name", unfriended_name())
     targets = users.select(F.col("username").alias("_name"), F.col("id").alias("_target"))
     named = base.join(targets, "_name", "left")
     named = named.select("*", *_pair(F.col("user_id"), F.col("_target")))
-    edge_pairs = friendships.select(*_pair(F.col("user_id"), F.col("friend_user_id")),
-                                    "created_at").groupBy("_lo", "_hi").agg(
-        F.min("created_at").alias("_edge_at"))
+    edge_pairs = friendships.select(*_pair(F.col("user_id"), F.col("friend_user_id"))).distinct(
+    ).withColumn("_has_edge", F.lit(True))
     full = named.join(edge_pairs, ["_lo", "_hi"], "left")
-    has_edge = F.col("_edge_at").isNotNull()
-    if at_call_time:
-        has_edge = has_edge & (F.col("_edge_at") <= F.col("ts"))
-    full = full.withColumn("_has_edge", F.when(has_edge, F.lit(True)))
     eligible = (F.col("user_id") != 0) & (F.col("_name") != "") & F.col("_has_edge").isNotNull()
     marked = full.withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
     winners = marked.filter("_eligible").groupBy("_lo", "_hi").agg(

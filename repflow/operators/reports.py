@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY_COLUMNS = ["session_id", "segment_id", "window_start_s", "window_end_s", "baseline_mm",
@@ -83,3 +83,41 @@ def rep_counts(windows: DataFrame, runs: DataFrame, peaks: DataFrame) -> DataFra
             F.coalesce("peak_reps", F.lit(0)).cast("bigint").alias("peak_reps"),
         )
     )
+
+
+def cleaning_losses(samples: DataFrame, markers: DataFrame, prepared: DataFrame, windows: DataFrame
+                    ) -> DataFrame:
+    """Per recording, how many samples each cleaning step drops, and what the later steps make.
+
+    A sample is counted for the first step that drops it, so one pass over the samples
+    counts all steps and the counts add up to ``samples_read``. Recordings known from
+    their events only have zeros.
+    """
+    no_time = F.col("device_ts_s").isNull() | F.isnan("device_ts_s")
+    early = F.col("recording_start").isNotNull() & ~F.coalesce(
+        F.col("host_ts") >= F.col("recording_start"), F.lit(False))
+    step = F.when(no_time, "time").when(early, "start").otherwise("kept")
+    # Samples of one device time are counted first, in each task, and are one sample later.
+    times = samples.join(markers, "session_id", "left").groupBy(
+        "session_id", step.alias("step"), F.when(step == "kept", F.col("device_ts_s")).alias("at")).agg(
+        F.count("*").alias("n"))
+
+    def total(name: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("step") == name, value).otherwise(0))
+
+    lost = times.groupBy("session_id").agg(
+        F.sum("n").alias("samples_read"), total("time", F.col("n")).alias("no_device_time"),
+        total("start", F.col("n")).alias("before_start"),
+        total("kept", F.col("n") - 1).alias("repeated_time"), total("kept", F.lit(1)).alias("samples_kept"))
+    made = prepared.groupBy("session_id", "segment_id").agg(F.count("*").alias("n")).groupBy(
+        "session_id").agg(F.count("*").alias("n_segments"), F.sum("n").alias("prepared_rows"))
+    held = windows.groupBy("session_id").agg(F.count("*").alias("n_windows"))
+    # ``markers`` has a row for each recording with events.
+    logged = markers.select("session_id", F.lit(True).alias("has_events"),
+                            F.col("baseline_locked_mm").isNotNull().alias("baseline_locked"))
+    counts = ["samples_read", "no_device_time", "before_start", "repeated_time", "samples_kept",
+              "n_segments", "prepared_rows", "n_windows"]
+    return (lost.join(logged, "session_id", "full").join(made, "session_id", "left")
+            .join(held, "session_id", "left").select(
+                "session_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
+                *(F.coalesce(c, F.lit(False)).alias(c) for c in ("has_events", "baseline_locked"))))

@@ -1,94 +1,18 @@
-"""Replay of the whole request log against the social tables.
-
-Call kinds are applied one batch each, in dependency order: sign-ups, token
-registrations, rep submissions, friend requests, request resolutions, the
-friendships they create, unfriend calls, account deletions. Each kind sees
-the snapshot left by the kinds before it, and lookups that another kind can
-create (a device token, a friend request, a friendship) only match when that
-row existed at the call's time. A later call of an earlier kind cannot undo
-an earlier call of a later kind (e.g. a deletion before a sign-up that reuses
-the name); the log rarely orders kinds that way, and a per-call replay would
-serialise the whole log.
-"""
+"""The job that replays the whole request log against the social tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from repflow.operators import ingest as I
-from repflow.plans.ingest import (
-    FRIENDS_ROUTE,
-    PROFILE_ROUTE,
-    REGISTER_ROUTE,
-    REPS_ROUTE,
-    RESOLVE_DELETE_ROUTE,
-    RESOLVE_POST_ROUTE,
-    TOKEN_ROUTE,
-    write_snapshot,
-)
+from repflow.operators.replay import replay
+from repflow.plans.ingest import write_snapshot
 from repflow.schemas import SOCIAL_TABLES
-from repflow.session import checkpoint_dir, workspace_path
+from repflow.session import workspace_path
 from repflow.sources.tables import load_table, load_tables
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a stage in the checkpoint folder so later kinds do not recompute it."""
-    return df.checkpoint(eager=True)
-
-
-def replay(log: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Outcome per state-changing call (``req_id, kind, outcome``) and the final tables.
-
-    Each kind's outcomes and the tables it changes are checkpointed before the
-    next kind runs, so the plan stays one stage deep per kind.
-    """
-    checkpoint_dir(log.sparkSession)
-    calls = _cut(I.unique_calls(log))
-
-    def of(method: str, route: str) -> DataFrame:
-        return calls.filter((F.col("method") == method) & F.col("route").rlike(route))
-
-    users, tokens = tables["users"], tables["device_tokens"]
-    signed = _cut(I.register_users(of("POST", REGISTER_ROUTE), users))
-    users = _cut(I.append_users(users, signed))
-
-    registered = _cut(I.register_tokens(I.screen_tokens(of("POST", TOKEN_ROUTE)), tokens))
-    tokens = _cut(I.append_tokens(tokens, registered))
-
-    submitted = _cut(I.ingest_reps(of("POST", REPS_ROUTE), tokens, at_call_time=True))
-    reps = _cut(I.append_reps(tables["rep_sessions"], submitted))
-
-    friendships, requests = tables["friendships"], tables["friend_requests"]
-    asked = _cut(I.submit_friend_requests(of("POST", FRIENDS_ROUTE), users, friendships,
-                                          requests))
-    requests = _cut(I.append_requests(requests, asked))
-
-    resolve_calls = of("POST", RESOLVE_POST_ROUTE).unionByName(of("DELETE", RESOLVE_DELETE_ROUTE))
-    resolved = _cut(I.resolve_friend_requests(resolve_calls, requests, at_call_time=True))
-    requests = _cut(I.apply_resolutions(requests, resolved))
-    friendships = _cut(I.add_friendships(friendships, resolved))
-
-    unfriend = of("DELETE", I.FRIEND_ROUTE).filter(~F.col("route").rlike(RESOLVE_DELETE_ROUTE))
-    removed, friendships = I.remove_friendships(unfriend, users, friendships, at_call_time=True)
-    removed, friendships = _cut(removed), _cut(friendships)
-
-    current = {**tables, "users": users, "device_tokens": tokens, "rep_sessions": reps,
-               "friendships": friendships, "friend_requests": requests}
-    erased, final = I.erase_users(of("DELETE", PROFILE_ROUTE), current)
-    final = {name: _cut(df) for name, df in final.items()}
-
-    outcomes = None
-    for kind, df in [("register", signed), ("device_token", registered), ("reps", submitted),
-                     ("friend_request", asked), ("resolve_request", resolved),
-                     ("unfriend", removed), ("delete_profile", erased)]:
-        part = df.select("req_id", F.lit(kind).alias("kind"), "outcome")
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
-    return outcomes, final
-
-
 def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log, write the final snapshots of all six tables and
+    """Replay the log in order, write the final snapshots of all six tables and
     return the outcome of every state-changing call."""
     tables = load_tables(spark, data_dir, *SOCIAL_TABLES)
     outcomes, final = replay(load_table(spark, data_dir, "api_requests"), tables)

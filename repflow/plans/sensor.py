@@ -17,7 +17,7 @@ from repflow.operators import reports as R
 from repflow.operators import windows as W
 from repflow.schemas import FEATURE_CHANNELS, PREPARED_COLUMNS
 from repflow.session import workspace_path
-from repflow.sources.captures import load_device_events, load_samples
+from repflow.sources.captures import load_device_events, load_samples, read_capture_folder
 from repflow.sources.stages import read_stage, write_stage
 
 SAMPLE_HZ = 10.0
@@ -93,9 +93,14 @@ def prepare_samples_stored(spark: SparkSession, data_dir: str, out_dir: str | No
                            csv: bool = True) -> DataFrame:
     """Run the cleaning job, store the result as Parquet (and CSV unless ``csv``
     is False), and return the stored table for reuse."""
+    return _store_prepared(spark, load_samples(spark, data_dir), load_device_events(spark, data_dir),
+                           out_dir, csv)
+
+
+def _store_prepared(spark: SparkSession, samples: DataFrame, events: DataFrame,
+                    out_dir: str | None, csv: bool) -> DataFrame:
     out_dir = out_dir or workspace_path(spark, "prepared_samples")
-    prepared = prepare_plan(load_samples(spark, data_dir), load_device_events(spark, data_dir))
-    parquet_path = write_stage(prepared, f"{out_dir}/samples.parquet", "parquet")
+    parquet_path = write_stage(prepare_plan(samples, events), f"{out_dir}/samples.parquet", "parquet")
     stored = read_stage(spark, parquet_path)
     if csv:
         write_stage(stored, f"{out_dir}/samples.csv", "csv")
@@ -106,6 +111,22 @@ def prepare_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_samples_stored(spark, data_dir)
 
 
+def prepare_capture_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning job on a folder of capture files, as the logger leaves them.
+
+    Returns the prepared samples, stored as Parquet and CSV.
+    """
+    return _store_prepared(spark, *read_capture_folder(spark, folder), out_dir, csv=True)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning drops of each recording and what it leaves for windows."""
+    prepared = prepare_samples_stored(spark, data_dir, csv=False)
+    windows = window_features_stored(spark, data_dir, prepared, csv=False)
+    return R.cleaning_losses(load_samples(spark, data_dir), session_markers(spark, data_dir), prepared,
+                             windows)
+
+
 # -- windows --------------------------------------------------------------------
 
 def resolve_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

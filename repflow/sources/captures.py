@@ -8,10 +8,10 @@ the same typed shape, keyed by the recording id taken from the file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repflow.functions.text import recording_id
+from repflow.functions.text import parse_number, recording_id
 from repflow.schemas import CHANNELS, TABLES
 from repflow.sources.tables import load_table
 
@@ -44,12 +44,17 @@ def load_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_device_events(load_table(spark, data_dir, "device_events"))
 
 
+def _source_file() -> Column:
+    """The file a row was read from, without the escapes that Spark puts into its path."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _csv_text(spark: SparkSession, path_glob: str, ddl: str) -> DataFrame:
     return (
         spark.read.option("header", "true").option("mode", "PERMISSIVE")
         .option("ignoreCorruptFiles", "true").option("enforceSchema", "false")
         .schema(ddl).csv(path_glob)
-        .withColumn("file_name", F.col("_metadata.file_path"))
+        .withColumn("file_name", _source_file())
     )
 
 
@@ -86,3 +91,40 @@ def read_event_csv(spark: SparkSession, path_glob: str, events_only_folder: bool
         F.col("value").try_cast("double").alias("value"),
         "state",
     ).filter(F.col("event").isNotNull())
+
+
+def _capture_rows(spark: SparkSession, folder: str, events: bool) -> DataFrame:
+    """``file_name``, ``header`` and ``fields`` of each data line below ``folder``.
+
+    A capture holds one recording, which the device ends after a minute, so a file is
+    read as one row and split there; each file's own first line names its columns.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
+        _source_file().alias("file_name"), F.split("value", "\r?\n").alias("lines"))
+    mine = F.col("file_name").endswith(".events.csv")
+    return (
+        text.where(mine if events else ~mine)
+        .select("file_name", F.transform(F.split(F.col("lines")[0], ","), lambda c: F.trim(c))
+                .alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        .where("line != ''").select("file_name", "header", F.split("line", ",", -1).alias("fields")))
+
+
+def read_capture_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Samples and events of a tree of capture files, with ``session_id``.
+
+    Files ending in ``.events.csv`` are event logs, all others hold samples. Columns are
+    matched by name, in any order; one that a file lacks, and a number or time that can't be
+    read, is missing. Empty files, files with a header only, and event logs without an
+    ``event`` column add nothing.
+    """
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    host = field("host_ts").try_cast("timestamp_ntz").alias("host_ts")
+    samples = _capture_rows(spark, folder, events=False).select(
+        "file_name", host, *(parse_number(field(c)).alias(c) for c in ["device_ts_s", *CHANNELS]))
+    events = _capture_rows(spark, folder, events=True).select(
+        "file_name", host, F.trim(field("device_ts_ms")).try_cast("bigint").alias("device_ts_ms"),
+        field("event").alias("event"), parse_number(field("value")).alias("value"),
+        field("state").alias("state")).where("event != ''")
+    return read_samples(samples), read_device_events(events)

@@ -20,6 +20,8 @@ T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     ('{"Reps": 9}', True, 9),
     ('{"reps": null}', True, 0),
     ('{}', True, 0),
+    (' null', True, 0),
+    ('nul', False, None),
     ('{"reps": "5"}', False, None),
     ('{"reps": 1.5}', False, None),
     ('{"reps": 1e2}', False, None),
@@ -40,6 +42,19 @@ def test_rep_body_rules(body, ok, reps):
         assert got["reps"] == reps and got["source"] == ""
 
 
+def test_null_body_is_refused_at_sign_up_only(spark):
+    """The bodies are made up for the test."""
+    calls = log(spark, [(i, i, "POST", "/x", 7, None, "null") for i in (1, 2)])
+    users = table(spark, "users", [(7, "caller", T0)])
+    assert outcomes(I.validate_rep_payloads(calls)) == {1: "invalid reps", 2: "invalid reps"}
+    assert outcomes(I.register_users(calls, users)) == {1: "invalid JSON", 2: "invalid JSON"}
+    screened = {r.req_id: (r.token, r.outcome) for r in I.screen_tokens(calls).collect()}
+    assert screened[1] == ("", "token is required")
+    asked = I.submit_friend_requests(calls, users, table(spark, "friendships", []),
+                                     table(spark, "friend_requests", []))
+    assert outcomes(asked)[1] == "username must be 3-32 characters with no spaces"
+
+
 def test_auth_body_keeps_name_text():
     got = decode_one('{"username": "  Zoë  ", "password": "x"}', AUTH_FIELDS)
     assert got["ok"] and got["username"] == "  Zoë  "
