@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repflow.llm.corpus import read_table, stored
+from repflow.llm.corpus import packed, read_table, stored, unpacked
 from repflow.llm.words import run_hashes, sliding_min, word_bounds, word_hashes
 
 WINDOW = 35
@@ -78,7 +78,8 @@ def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add to ``docs`` what ``repeated_words`` needs: ``_indexed``, ``_alone``, ``_copied``.
 
     Rows are told apart by their id and text, so repeated and NULL ids are no special
-    case; rows that repeat as a whole are copies of each other.
+    case; rows that repeat as a whole are copies of each other. ``text`` comes back as it
+    crosses the network, ``packed``.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -89,6 +90,7 @@ def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = stored(keyed.select("_row", F.xxhash64("text").alias("same"),
                                 anchors("text").alias("anchors")), "anchors")
     found = found.where(F.size("anchors") > 0)
+    sent = keyed.withColumn("text", packed("text"))
     texts = found.groupBy("same").agg(F.count("*").alias("copies"), F.min("_row").alias("_row"))
     copied = (found.select("_row", "same").join(texts.where("copies > 1").select("same"), "same")
               .select("_row").distinct())
@@ -100,15 +102,15 @@ def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, copies, text, known in zip(batch["_row"], batch["copies"], batch["text"],
-                                                batch["_indexed"]):
+            for row, copies, text, known in zip(batch["_row"], batch["copies"],
+                                                unpacked(batch["text"]), batch["_indexed"]):
                 words = word_hashes(text)
                 start = np.flatnonzero(np.isin(window_anchors(words, window)[1], known))
                 yield pd.DataFrame({"hash": run_hashes(words, window).view(np.int64)[start],
                                     "copies": copies, "_row": row, "start": start})
 
     alone = (
-        keyed.select("_row", "text").join(indexed, "_row")
+        sent.select("_row", "text").join(indexed, "_row")
         .select("_row", "copies", "text", "_indexed")
         .mapInPandas(windows, "hash bigint, copies bigint, _row bigint, start int")
         .groupBy("hash").agg(F.sum("copies").alias("n"), F.min("_row").alias("_row"),
@@ -117,7 +119,7 @@ def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     facts = stored(
         indexed.select("_row", "_indexed").join(alone, "_row", "left")
         .join(copied.withColumn("_copied", F.lit(True)), "_row", "full"), "repeats")
-    return keyed.join(facts, "_row", "left").withColumn(
+    return sent.join(facts, "_row", "left").withColumn(
         "_copied", F.coalesce("_copied", F.lit(False))).drop("_row")
 
 
@@ -136,7 +138,7 @@ def measure_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def measure(texts: pd.Series, indexed: pd.Series, alone: pd.Series,
                 copied: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, *known in zip(texts, indexed, alone, copied):
+        for text, *known in zip(unpacked(texts), indexed, alone, copied):
             gone = repeated_words(text, *known, window)
             words = (text or "").encode("utf-8", "replace").split()
             if gone.any():
@@ -158,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts: pd.Series, indexed: pd.Series, alone: pd.Series, copied: pd.Series) -> pd.Series:
         out = []
-        for text, *known in zip(texts, indexed, alone, copied):
+        for text, *known in zip(unpacked(texts), indexed, alone, copied):
             gone = repeated_words(text, *known, window)
             if gone.any():
                 raw = text.encode("utf-8", "replace")
