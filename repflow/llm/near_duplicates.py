@@ -9,7 +9,7 @@ coordinate is hit, so a signature costs one hash for each shingle and a few hund
 Documents whose signatures agree in a band of coordinates meet in a bucket. Each bucket
 first compares its members with one of them, so there are no more pairs than members, and
 each pair is checked on whole shingle sets. Classes are the connected components of the
-links. Members of buckets that still hold several classes are then paired by their rarest
+links. Members of buckets that still hold several classes then meet by their rarest
 shingles, which finds every link that is left.
 """
 
@@ -19,18 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repflow.llm.corpus import read_table, stored
+from repflow.llm.corpus import packed, read_table, stored, unpacked
 from repflow.llm.words import mixed, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 4
 COORDINATES = BANDS * BAND_SIZE
-SWEEPS = 2  # times that buckets elect a leader before the rest is compared
+SWEEPS = 2  # times that buckets elect a leader
+RARE_SWEEPS = 2  # the same for buckets of rare shingles, before the rest is compared
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,13 +120,14 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of different classes that can be as alike as ``similarity``.
+def prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles of each of ``sets`` (``content``, ``set``), the rarest first.
 
-    ``sets`` has ``content``, ``class`` and ``set``. With all shingles in one order, the
-    rarest first, two sets that are alike share one of the first shingles of each: those
-    that are left when the least common part, less one, is taken off the end. So no pair is
-    lost, while a passage that many texts share brings together only texts with little else.
+    With all shingles in one order, two sets that are alike share one of the first shingles of
+    each: those that are left when the least common part, less one, is taken off the end. So
+    they meet in the ``bucket`` of that shingle, while a passage that many texts share brings
+    together only texts with little else. ``rest`` says how many shingles can be common if
+    this is the first one that is.
     """
     sized = sets.withColumn("size", F.size("set"))
     held = sized.select("content", F.explode("set").alias("shingle"))
@@ -134,33 +135,50 @@ def near_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     # Shingles of one text only come first in the order and meet nothing, so they're left out.
     ranked = held.join(often, "shingle").groupBy("content").agg(
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-    first = (
-        ranked.join(sized.select("content", "class", "size"), "content")
+    return (
+        ranked.join(sized.select("content", "size"), "content")
         .withColumn("alone", F.col("size") - F.size("common"))
         .withColumn("most", F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
         .where("most > alone")
-        .select("content", "class", "size", "alone", F.posexplode(
+        .select("content", "size", "alone", F.posexplode(
             F.expr("slice(common, 1, int(most - alone))")).alias("at", "first"))
-        # How many shingles can be common if this is the first one that is.
-        .select("content", "class", "size", F.expr("size - alone - at").alias("rest"),
-                F.col("first.shingle").alias("shingle")))
-    first = stored(first, "prefixes")
+        .select("content", "size", F.expr("size - alone - at").alias("rest"),
+                F.col("first.shingle").cast("bigint").alias("bucket")))
+
+
+def near_pairs(placed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different ``class`` that can be as alike as ``similarity``,
+    from their ``prefixes``."""
     return (
-        first.alias("x").join(first.alias("y"), "shingle")
+        placed.alias("x").join(placed.alias("y"), "bucket")
         .where("x.content < y.content and x.class != y.class")
         .where(F.expr("least(x.rest, y.rest)") + 1e-6
                >= (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)))
         .select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct())
 
 
+def leader_pairs(placed: DataFrame, *order: Column) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each bucket's leader with its members of other classes.
+
+    The leader is the first by a hash of the content and ``order``.
+    """
+    leaders = placed.groupBy("bucket").agg(F.min(F.struct(
+        F.xxhash64("content", *order).alias("rank"), "content", "class")).alias("leader"))
+    return (placed.join(leaders, "bucket").where("class != leader.class")
+            .select(F.least("content", "leader.content").alias("a"),
+                    F.greatest("content", "leader.content").alias("b")).distinct())
+
+
 def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Classes (``node``, ``least``) of the contents that meet in ``members``' buckets.
 
-    In each sweep, every bucket elects a leader, by an order that holds for all buckets, so
-    members that meet again mostly have the same one. Members that aren't in the leader's
-    class yet are compared with it, once. This joins large groups with few comparisons.
-    Then all members of buckets that still hold several classes are compared with every
-    member of another class that can be alike, so that no link is missing.
+    In each sweep, every bucket elects a leader, and members that aren't in its class yet
+    are compared with it, once. At first the order of election holds for all buckets, so
+    members that meet again mostly have the same leader; this joins large groups with few
+    comparisons. Members of buckets that still hold several classes are swept again, in the
+    buckets of their rarest shingles. There each bucket has its own order, so the few texts
+    outside a large class meet many different members of it. What is left is compared with
+    every member of another class that can be alike, so that no link is missing.
     """
 
     @F.pandas_udf("boolean")
@@ -170,31 +188,33 @@ def link_members(members: DataFrame, sets: DataFrame, similarity: float) -> Data
             return common / (len(a) + len(b) - common)
         return pd.Series([jaccard(a, b) >= similarity for a, b in zip(one, two)], dtype=bool)
 
-    placed, classes, compared = members.withColumn("class", F.col("content")), None, None
-    for sweep in range(SWEEPS + 1):
+    classes = compared = None
+
+    def placed() -> DataFrame:
+        if classes is None:
+            return members.withColumn("class", F.col("content"))
+        return members.join(classes.toDF("content", "least"), "content", "left").withColumn(
+            "class", F.coalesce("least", "content"))
+
+    for sweep in range(SWEEPS + RARE_SWEEPS + 1):
+        if sweep == SWEEPS:
+            several = placed().groupBy("bucket").agg(
+                F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+            unsettled = placed().join(several, "bucket").select("content").distinct()
+            members = stored(prefixes(sets.join(unsettled, "content"), similarity), "prefixes")
         if sweep < SWEEPS:
-            leaders = placed.groupBy("bucket").agg(F.min(F.struct(
-                F.xxhash64("content", F.lit(sweep)).alias("rank"), "content", "class"))
-                .alias("leader"))
-            pairs = (placed.join(leaders, "bucket").where("class != leader.class")
-                     .select(F.least("content", "leader.content").alias("a"),
-                             F.greatest("content", "leader.content").alias("b")).distinct())
+            pairs = leader_pairs(placed(), F.lit(sweep))
+        elif sweep < SWEEPS + RARE_SWEEPS:
+            pairs = leader_pairs(placed(), F.lit(sweep), F.col("bucket"))
         else:
-            several = placed.groupBy("bucket").agg(
-                F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            unsettled = placed.join(several, "bucket").select("content", "class").distinct()
-            pairs = near_pairs(sets.join(unsettled, "content"), similarity)
+            pairs = near_pairs(placed(), similarity)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         links = stored(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
                        .where(alike("one", "two")).select("a", "b"), "links")
-        if classes is not None:
-            links = links.union(classes)
-        classes = connected(links)
+        classes = connected(links if classes is None else links.union(classes))
         compared = pairs if compared is None else compared.union(pairs)
-        placed = members.join(classes.toDF("content", "least"), "content", "left").withColumn(
-            "class", F.coalesce("least", "content"))
     return classes
 
 
@@ -236,18 +256,11 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets")
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor().compress
-        return pd.Series([pack((text or "").encode("utf-8", "replace")) for text in texts],
-                         dtype=object)
-
     @F.pandas_udf("array<int>")
     def whole(packs: pd.Series) -> pd.Series:
         # Half a hash tells the shingles of two texts apart.
-        unpack = zstandard.ZstdDecompressor().decompress
-        return pd.Series([np.unique(shingles(unpack(pack).decode()).astype(np.uint32))
-                          .view(np.int32) for pack in packs], dtype=object)
+        return pd.Series([np.unique(shingles(text).astype(np.uint32)).view(np.int32)
+                          for text in unpacked(packs)], dtype=object)
 
     involved = stored(members.select("content").distinct().join(first, "content"), "involved")
     # All texts may cross the network here, so they do it well compressed.
