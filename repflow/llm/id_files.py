@@ -31,7 +31,7 @@ BLOCK = 1024
 SEGMENT = 1 << 16  # ids after which a segment ends with its document
 PERCENTILE = 99
 END_ID = 2
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 #: How lower-case vocabularies without white space split a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 HEAD = "<IHHB"  # least id, number of ids, number of exceptions, width
@@ -100,7 +100,8 @@ def text_encoder(specification: str):
     if (json.dumps(SPLIT) in json.dumps(parts["pre_tokenizer"])
             and "Lowercase" in json.dumps(parts["normalizer"])):
         words = Words(tokenizer)
-        return lambda raw: b"".join(map(words.__getitem__, raw.split()))
+        return lambda raw: b"".join(map(words.__getitem__, (
+            raw.lower() if raw.isascii() else raw).split()))
     return lambda raw: array("I", tokenizer.encode(
         raw.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
@@ -126,12 +127,15 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     if tokenizer_file is None:
         tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(tokenizer_file, encoding="utf-8") as file:
-        specification = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"specification": file.read()})
     end = struct.pack("<I", end_id)
     names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard = text_encoder(specification.value), TaskContext.get().partitionId()
+        # Kept in the broadcast dictionary, the known words serve a worker's next tasks too.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = text_encoder(shared.value["specification"])
+        encoder, shard = shared.value["encoder"], TaskContext.get().partitionId()
         start, size, held = 0, 0, []
         for batch in batches:
             for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
