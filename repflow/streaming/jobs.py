@@ -27,8 +27,8 @@ from repflow.operators import ingest as I
 from repflow.operators import limiter as Z
 from repflow.operators import social as L
 from repflow.operators import telemetry as TM
-from repflow.operators.keyed import carry_last, sorted_scan
-from repflow.operators.telemetry import phase_init, phase_step
+from repflow.operators.keyed import carry_last, sorted_slices
+from repflow.operators.phases import PHASE_SCHEMA, PLACE, follow, pack, unpack
 from repflow.schemas import CHANNELS
 from repflow.session import workspace_path
 from repflow.sources.tables import load_table
@@ -161,24 +161,17 @@ def stream_capture_device_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- device phases --------------------------------------------------------------------------
 
-PLACE = ["device_ts_ms", "kind", "seq"]  # the order of a device's rows
-RESUME_ROWS = 1000  # rows of a device without an event after which its state is stored
-PHASE_OUT = T.StructType([*TM.PHASE_SCHEMA.fields, T.StructField("kind", T.IntegerType()),
+RESUME_ROWS = 1000  # rows of a device after which its state is stored
+PHASE_OUT = T.StructType([*PHASE_SCHEMA.fields, T.StructField("kind", T.IntegerType()),
                           T.StructField("resume", T.StringType())])
 
 
-def _resumed_step(held: dict, r: dict) -> list[tuple]:
-    """``phase_step`` from the state in the first row's ``resume``; the output carries the
-    state after events, and now and then between them."""
-    if not held:
-        held.update(st=json.loads(r["resume"]) if r["resume"] else phase_init(), rows=0)
-    out = phase_step(held["st"], r)
-    held["rows"] += 1
-    keep = any(row[3] == "event" for row in out) or held["rows"] >= RESUME_ROWS
-    if keep:
-        held["rows"] = 0
-    state = json.dumps(held["st"]) if keep else None
-    return [(*row, r["kind"], state) for row in out]
+def _resumed(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+    """Phases from the state in the first row's ``resume``; the last output row carries the
+    state after these rows. Rows without output, such as unknown commands, don't change it."""
+    state, out = follow(unpack(rows["resume"].iloc[0]) if state is None else state, rows)
+    out = out.sort_values(PLACE)
+    return state, out.assign(resume=[None] * (len(out) - 1) + [pack(state)] * (len(out) > 0))
 
 
 def phase_stream(spark: SparkSession, readings: DataFrame, commands: DataFrame, out: str,
@@ -212,7 +205,7 @@ def phase_stream(spark: SparkSession, readings: DataFrame, commands: DataFrame,
         again = rows.drop("batch_id").join(start, "device_id").filter(
             F.col("after").isNull() | (place > F.col("after"))).drop("after").dropDuplicates(
             ["device_id", "kind", "seq"])
-        _write_batch(sorted_scan(again, ["device_id"], PLACE, dict, _resumed_step, PHASE_OUT),
+        _write_batch(sorted_slices(again, "device_id", PLACE, _resumed, PHASE_OUT, RESUME_ROWS),
                      f"{out}/phases", batch_id)
 
     return _start(TM.device_rows(readings, commands), sink, checkpoint, "session_phases")
@@ -239,8 +232,8 @@ def _live_phases(spark: SparkSession, out: str, before_batch: int | None = None)
 def current_phases(spark: SparkSession, out: str) -> DataFrame:
     """Phases and events of all rows that have arrived (none yet: an empty table)."""
     if not _exists(spark, f"{out}/phases"):
-        return spark.createDataFrame([], TM.PHASE_SCHEMA)
-    return _live_phases(spark, out).select(*TM.PHASE_SCHEMA.names)
+        return spark.createDataFrame([], PHASE_SCHEMA)
+    return _live_phases(spark, out).select(*PHASE_SCHEMA.names)
 
 
 def stream_session_phases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,16 +237,62 @@ def test_parallel_end_holds_match_ordered_pass(spark):
         assert a[:4] == b[:4] and a[4] == pytest.approx(b[4], abs=1e-9)
 
 
-def test_chunked_stillness_checks_match_ordered_pass(spark):
+def checks_in_order(readings):
+    """Stillness checks of one device, reading by reading."""
+    level = since = low = high = None
+    for r in sorted(readings, key=lambda r: (r.device_ts_ms, r.seq)):
+        if r.tof_mm == -1.0:
+            continue
+        level = r.tof_mm if level is None else 0.3 * r.tof_mm + 0.7 * level
+        if since is not None:
+            low, high = min(low, level), max(high, level)
+            if r.device_ts_ms - since < 2000:
+                continue
+            still = high - low <= 25
+            yield r.seq, r.device_ts_ms, high - low, still, level if still else None
+        since, low, high = r.device_ts_ms, level, level
+
+
+@pytest.mark.parametrize("chunk_ms", [700, 3000, 60_000])
+def test_stillness_checks_match_a_plain_loop(spark, chunk_ms):
     rnd = random.Random(33)
-    tofs = [-1.0 if rnd.random() < 0.05 else 400.0 + rnd.choice([0, 1, 3, 30])
-            for _ in range(500)]
-    rows = [("d1", T0, 1000 + i, i * 100 + rnd.choice([0, 0, 0, 1700]) * (i % 37 == 0),
-             float(v), None, 0.1, 0.1, 0.1, 0.1, 0.1) for i, v in enumerate(tofs)]
+    rows, at = [], 0
+    for i in range(500):
+        at += rnd.choice([0, 90, 100, 110, 100, 100]) + 5000 * (i % 97 == 96)
+        tof = -1.0 if rnd.random() < 0.05 else 400.0 + rnd.choice([0, 1, 3, 30]) + i % 90
+        rows.append(("d1", T0, 1000 + i, at, tof, None, 0.1, 0.1, 0.1, 0.1, 0.1))
     readings = spark.createDataFrame(rows, TABLES["readings"])
-    fast = sorted(tuple(r) for r in T.lock_baselines_chunked(readings, chunk_ms=3000).collect())
-    slow = sorted(tuple(r) for r in T.lock_baselines_in_order(readings).collect())
-    assert len(fast) == len(slow) > 5
-    for a, b in zip(fast, slow):
-        assert a[:3] == b[:3] and a[4] == b[4]
-        assert a[3] == pytest.approx(b[3], abs=1e-9)
+    got = sorted(tuple(r)[1:] for r in T.lock_baselines(readings, chunk_ms).collect())
+    want = list(checks_in_order(readings.collect()))
+    assert len(want) > 15 and len({w[3] for w in want}) == 2
+    assert [g[:2] + g[3:4] for g in got] == [w[:2] + w[3:4] for w in want]
+    for g, w in zip(got, want):
+        assert g[2] == pytest.approx(w[2], abs=1e-9) and g[4] == pytest.approx(w[4], abs=1e-9)
+
+
+def test_smoothing_fills_missing_motion_but_keeps_nan(spark):
+    rows = [("d1", T0, 1, 0, 400.0, None, float("nan"), 0.5, 0.1, 0.1, 0.1)]
+    r = T.smooth_readings(spark.createDataFrame(rows, TABLES["readings"])).first()
+    assert r.ax == 0.0 and r.ay != r.ay and r.az == 0.5
+
+
+def test_phases_do_not_depend_on_the_chunks(spark):
+    """Sessions that are cut short, restarted or never still carry their state far."""
+    rnd = random.Random(5)
+    tofs = [-1.0 if rnd.random() < 0.03 else 400.0 + rnd.choice([0, 2, 5]) + 90 * (i % 700 > 640)
+            for i in range(3000)]
+    readings = readings_df(spark, tofs)
+    cmds = commands_df(spark, [(ms, rnd.choice(["start", "START\r", "start", "stop", "noise"]))
+                               for ms in sorted(rnd.sample(range(0, 300_000, 50), 40))])
+    whole, *parts = [sorted(T.session_phases(readings, cmds, ms).collect(), key=str)
+                     for ms in (10_000_000, 60_000, 1500)]
+    assert {r.phase for r in whole} == {"IDLE", "ARMING", "COUNTDOWN", "RECORDING", "END_HOLD"}
+    assert sum(r.record == "reading" for r in whole) == 3000
+    assert all(p == whole for p in parts)
+
+
+def test_devices_without_rows(spark):
+    none = readings_df(spark, [1.0]).limit(0)
+    assert T.lock_baselines(none).count() == 0
+    assert T.session_phases(none, commands_df(spark, [(5, "start")])).count() == 2
+    assert T.session_phases(none, commands_df(spark, [(5, "start")]).limit(0)).count() == 0
