@@ -28,6 +28,10 @@ BOILERPLATE = set("""ad ads advert adverts advertisement advertising banner brea
     comment comments consent cookie cookies disqus footer header masthead menu modal nav navbar
     navigation newsletter notice notification pagination popup promo promoted recommended related
     replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say nothing about the content of the element they name.
+LAYOUT = set("""area block body bottom box button buttons col container content group inner item
+    left links list main outer page post posts right row section site top wrap wrapper""".split())
+READERS = {"comment", "comments", "disqus", "replies"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand inside a line of text.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
@@ -36,33 +40,68 @@ CONTAINERS = set("article main section div td body".split())
 #: Comments, elements whose content is no markup, tags, and declarations.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
+class Doubt:
+    """An element named like boilerplate, and what speaks for keeping it.
+
+    At least half of a name's words must mark boilerplate, those on layout aside:
+    ``comment-list`` does, ``comment-policy-story`` doesn't.
+    """
+
+    def __init__(self, attributes: str):
+        self.words: set[str] = set()  # the words that mark boilerplate
+        self.mixed = False            # has another name that marks none
+        self.article = False          # holds an article that is no reader's comment
+        self.chars = 0
+        for m in NAMES.finditer(attributes):
+            for name in (m[1] or m[2] or m[3] or "").lower().split():
+                words = set(re.split(r"[^a-z]+", name)) - {""}
+                marks = words & BOILERPLATE
+                if marks and 2 * len(marks) >= len(words - LAYOUT):
+                    self.words |= marks
+                else:
+                    self.mixed = True
+
+    def dropped(self, chars: int, article: bool) -> bool:
+        """Whether it goes, on a page with so much text, with or without an article."""
+        most = self.mixed and not article and 2 * self.chars > chars
+        return not self.article and (bool(self.words & READERS) or not most)
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's text blocks outside boilerplate, in order, each with its container path.
 
-    A path lists the enclosing containers by tag and classes, digits left out.
+    A path lists the enclosing containers by tag and classes, digits left out. An element with
+    a boilerplate name stays if it holds an article, or if it has other names too and holds
+    most of the text of a page without articles.
     """
-    out: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open elements and whether each drops its text
+    out: list[tuple[tuple[str, ...], str, tuple[Doubt, ...]]] = []
+    stack: list[tuple[str, bool, Doubt | None]] = []  # open elements; whether each drops its text
+    doubts: list[Doubt] = []
     path: list[tuple[int, str]] = []    # open containers with their depth
     text: list[str] = []
     dropping = 0
+    article = False
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            out.append((tuple(name for _, name in path), line))
+            out.append((tuple(name for _, name in path), line, tuple(doubts)))
+            for doubt in doubts:
+                doubt.chars += len(line)
         text.clear()
 
     def close(depth: int) -> None:
         nonlocal dropping
-        for _, dropped in stack[depth:]:
+        for _, dropped, doubt in stack[depth:]:
             dropping -= dropped
+            if doubt:
+                doubts.pop()
         del stack[depth:]
         while path and path[-1][0] >= depth:
             path.pop()
@@ -90,23 +129,30 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag == "li":
             close(len(stack) - 1)  # these end where the next block starts
-        words = {w.lower() for m in NAMES.finditer(attributes)
-                 for w in re.split(r"[^a-zA-Z]+", m[1] or m[2] or m[3] or "")} if attributes else ()
+        doubt = Doubt(attributes)
+        if tag == "article" and not dropping and not doubt.words & READERS:
+            article = True
+            for around in doubts:
+                around.article = True
         titled = tag == "header" and any(name.startswith(("article", "main")) for _, name in path)
         dropped = (tag in DROPPED or tag == "header" and not titled
-                   or tag not in ("body", "article", "main", "html") and not titled
-                   and bool(BOILERPLATE.intersection(words))
                    or bool(attributes) and bool(HIDDEN.search(attributes)))
         dropping += dropped
+        if doubt.words and not titled and tag not in ("body", "article", "main", "html"):
+            doubts.append(doubt)
+        else:
+            doubt = None
         if tag in CONTAINERS:
             m = CLASS.search(attributes or "")
             names = sorted(re.sub(r"\d+", "", m[1] or m[2] or m[3] or "").lower().split()) if m else []
             path.append((len(stack), ".".join([tag, *names])))
-        stack.append((tag, dropped))
+        stack.append((tag, dropped, doubt))
     if not dropping:
         text.append(page[end:])
         flush()
-    return out
+    chars = sum(len(line) for _, line, _ in out)
+    return [(path, line) for path, line, around in out
+            if not any(doubt.dropped(chars, article) for doubt in around)]
 
 
 def container_scores(found: list[tuple[tuple[str, ...], str]]) -> dict[str, float]:
@@ -114,7 +160,8 @@ def container_scores(found: list[tuple[tuple[str, ...], str]]) -> dict[str, floa
 
     A block gives its container one point for each character over 20, that container's
     parent half as much, and so on: the innermost container of all paragraphs wins.
-    ``article`` and ``main`` count double.
+    ``article`` and ``main`` count double. A ``section`` is a part of what holds it, so its
+    parent gets as much as it does, unless that is the whole page.
     """
     score: dict[str, float] = defaultdict(float)
     for path, line in found:
@@ -122,7 +169,8 @@ def container_scores(found: list[tuple[tuple[str, ...], str]]) -> dict[str, floa
         for depth in range(len(path), 0, -1):
             named = path[depth - 1].startswith(("article", "main"))
             score[" ".join(path[:depth])] += share * (2 if named else 1)
-            share /= 2
+            part = path[depth - 1].startswith("section") and not path[depth - 2].startswith("body")
+            share /= 1 if part and depth > 1 else 2
     return score
 
 
@@ -155,7 +203,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by line ends. NULL or empty pages give ''. Pages with a NULL or
-    broken address vote as one host. Repeated rows each vote and are each returned.
+    broken address vote as one host. Repeated rows each vote and are each returned; an empty
+    table gives an empty one.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``.
     """

@@ -279,6 +279,30 @@ def test_main_text_of_pages(spark):
     assert found[3] == found[4] == "" and found[5] == "plain text"
 
 
+LONG = "Running text about one matter, with commas, that goes on for a while. " * 3
+
+
+# Made-up pages whose names or marks are easy to misread.
+@pytest.mark.parametrize("body, text", [
+    ("<div class='content with-sidebar'><h1>T</h1><p>{0}</p></div><p>Out</p>", "T\n{0}"),
+    ("<div class='with-sidebar'><article><p>{0}</p></article></div><p>Out</p>", "{0}"),
+    ("<div class='post'><h1>T</h1><p>Intro</p><section><p>{0}</p><p>{0}</p></section></div>"
+     "<div>Out</div>", "T\nIntro\n{0}\n{0}"),
+    ("<article><p>{0}</p><div class='comment-policy-story'><p>Kept</p></div></article>"
+     "<div class='comment-list'><article class='comment'>{0}{0}{0}</article></div>", "{0}\nKept"),
+    ("<article><p title=\"5\" tall\">One</p><p>{0}</p></article><a href='cut", "One\n{0}"),
+    ("<div class='ad'>{0}</div><article><p>Short</p></article>", "Short"),
+])
+def test_whole_articles(body, text):
+    page = "<html><body>" + body.format(LONG.strip()) + "</body></html>" * ("cut" not in body)
+    assert extraction.main_text(page, None) == text.format(LONG.strip())
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert extraction.extract_pages(none).count() == 0
+
+
 def test_empty_tables(docs, judged):
     none = docs.limit(0)
     for job in (repeats.measure_repeats, near_duplicates.classify, syncmers.fingerprint_edits,
