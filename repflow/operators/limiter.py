@@ -2,10 +2,10 @@
 
 An attempt is allowed when fewer than ``limit`` earlier *allowed* attempts of
 the same address lie strictly after ``t - window``; denials do not count.
-Because only allowed attempts inside the window matter, the state empties
-after any pause of at least ``window`` and an address's history splits
-exactly into independent episodes at such pauses. Episodes are scanned in
-parallel; one episode is scanned in order by one task.
+So an attempt after ``limit`` allowed ones has to wait until the oldest of these
+has left the window, and the decisions of an address follow from its attempts'
+times alone, in leaps from one allowed attempt to the next. The calls themselves
+stay spread over many tasks, also those of an address that never pauses.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 import sys
 from collections import deque
 
+import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repflow.operators.keyed import carry_last, previous_value, sorted_scan
+from repflow.operators.keyed import sorted_scan
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,6 +27,7 @@ LIMIT = 10
 WINDOW_S = 120
 AUTH_ROUTES = ["/api/auth/register", "/api/auth/login"]
 
+PIECE_SCHEMA = "addr_key string, _chunk bigint, _piece bigint, passed array<boolean>"
 RESULT_SCHEMA = T.StructType([
     T.StructField("req_id", T.LongType()),
     T.StructField("addr_key", T.StringType()),
@@ -55,46 +57,40 @@ def auth_attempts(api_requests: DataFrame, key: tuple[str, ...] = ("req_id",)) -
         F.unix_micros("ts").alias("ts_us"))
 
 
-def with_episodes(attempts: DataFrame, window_s: float = WINDOW_S,
-                  chunk_us: int = 3_600_000_000) -> DataFrame:
-    """Number each address's attempts into episodes split at pauses >= window.
+def throttle(attempts: DataFrame, limit: int = LIMIT, window_s: float = WINDOW_S,
+             chunk_us: int = 600_000_000, piece: int = 512) -> DataFrame:
+    """``allowed`` per attempt, for a limit of at least 1; ties in time go by ``req_id``.
 
-    The previous attempt time and the episode start are both found with
-    two-level scans over hour-long chunks, so a busy address is not sorted
-    by one task. Attempts at the same time are ordered by ``req_id``.
+    Attempts are numbered within time chunks of an address and their times packed into pieces
+    of at most ``piece``. One ordered pass over an address's pieces decides; each attempt then
+    looks up its place in its piece.
     """
-    w_us = int(round(window_s * 1e6))
-    order = ["ts_us", "req_id"]
-    with_prev = previous_value(attempts, "addr_key", order, "_prev_us", chunk_us)
-    starts = F.when(F.col("_prev_us").isNull() | (F.col("ts_us") - F.col("_prev_us") >= w_us),
-                    F.col("ts_us"))
-    marked = with_prev.withColumn("_start", starts)
-    episodes = carry_last(marked, "addr_key", order, "_start", "episode", chunk_us)
-    return episodes.drop("_prev_us", "_start")
-
-
-def make_step(limit: int = LIMIT, window_s: float = WINDOW_S):
-    w_us = int(round(window_s * 1e6))
-
-    def init() -> dict:
-        return {"allowed": deque()}
-
-    def step(st: dict, r: dict) -> list[tuple]:
-        t = r["ts_us"]
-        q = st["allowed"]
-        while q and q[0] <= t - w_us:
-            q.popleft()
-        ok = len(q) < limit
-        if ok:
-            q.append(t)
-        return [(r["req_id"], r["addr_key"], ok)]
-
-    return init, step
-
-
-def throttle(attempts: DataFrame, limit: int = LIMIT, window_s: float = WINDOW_S) -> DataFrame:
-    """``allowed`` per attempt, scanning each (address, episode) in time order."""
-    init, step = make_step(limit, window_s)
-    episodes = with_episodes(attempts, window_s)
-    return sorted_scan(episodes, ["addr_key", "episode"], ["ts_us", "req_id"], init, step,
-                       RESULT_SCHEMA)
+    window_us = int(round(window_s * 1e6))
+
+    def decide(recent: dict, r: dict) -> list[tuple]:
+        allowed = recent.setdefault("allowed", deque(maxlen=limit))
+        times, at = np.asarray(r["times"]), 0
+        passed = np.zeros(len(times), dtype=bool)
+        while at < len(times):
+            if len(allowed) == limit:
+                at = max(at, int(np.searchsorted(times, allowed[0] + window_us)))
+                if at == len(times):
+                    break
+            passed[at] = True
+            allowed.append(int(times[at]))
+            at += 1
+        return [(r["addr_key"], r["_chunk"], r["_piece"], passed)]
+
+    key = ["addr_key", "_chunk", "_piece"]
+    chunk = F.floor(F.col("ts_us") / F.lit(chunk_us)).cast("bigint")
+    place = F.row_number().over(Window.partitionBy("addr_key", "_chunk").orderBy(
+        "ts_us", "req_id")) - 1
+    placed = attempts.withColumn("_chunk", chunk).withColumn("_place", place).withColumn(
+        "_piece", F.floor(F.col("_place") / F.lit(piece)).cast("bigint"))
+    pieces = placed.groupBy(*key).agg(F.array_sort(F.collect_list("ts_us")).alias("times"))
+    decided = sorted_scan(pieces, ["addr_key"], ["_chunk", "_piece"], dict, decide,
+                          PIECE_SCHEMA).alias("d")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"d.{c}")) for c in key]
+    return placed.alias("a").join(decided, same).select(
+        "a.req_id", "a.addr_key",
+        F.get("d.passed", (F.col("a._place") % piece).cast("int")).alias("allowed"))

@@ -181,6 +181,9 @@ def test_limiter_matches_sequential_rule(spark):
     df = attempts_df(spark, [(ms, addr, "/api/auth/login") for ms, addr in rows])
     got = {r.req_id: r.allowed for r in
            Z.throttle(Z.auth_attempts(df), limit=3, window_s=1.0).collect()}
+    pieces = {r.req_id: r.allowed for r in Z.throttle(
+        Z.auth_attempts(df), limit=3, window_s=1.0, chunk_us=700_000, piece=2).collect()}
+    assert pieces == got
     want = brute_throttle([(ms, addr.split(":")[0]) for ms, addr in rows], 3, 1000)
     assert got == want
 
