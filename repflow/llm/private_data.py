@@ -165,6 +165,11 @@ def find_private_data(docs: DataFrame) -> DataFrame:
             "shaped", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
 
 
+def _count(kind: int) -> Column:
+    """The shaped spans of one kind. ``F.filter`` takes a second parameter for the position."""
+    return F.size(F.filter("shaped", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _written(spans: str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -201,7 +206,6 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all ``documents``: counts by shape, and all spans."""
     found = find_private_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("shaped", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(
-        f"n_{name}") for k, name in enumerate(KINDS[:4])]
-    return found.select("doc_id", *counts, F.sha2(_written("shaped"), 256).alias("base_sha256"),
+    return found.select("doc_id", *[_count(k).alias(f"n_{KINDS[k]}") for k in range(4)],
+                        F.sha2(_written("shaped"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))

@@ -212,6 +212,15 @@ def test_shaped_spans_equal_plain_patterns():
     assert found == [[0, 0], [1, 1, 1, 2], [3], [], [], []]
 
 
+def test_spans_are_counted_by_kind(spark, tmp_path):
+    texts = ["a@b.org, c@d.org and 10.0.0.1", "+44 20 7946 0958", None]  # made up
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = private_data.document_private_data(spark, str(tmp_path)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert rows(found) == [(0, 2, 1, 0, 0), (1, 0, 0, 0, 1), (2, 0, 0, 0, 0)]
+
+
 def test_context_finds_unseen_identifiers(spark):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]  # made up
     texts = [f'set the token = "{k}" here' for k in keys]
