@@ -2,9 +2,8 @@
 
 The classifier is an L2-regularised logistic regression with balanced class
 weights on z-scored features (population standard deviation, 1 for constant
-features). MLlib fits it distributed: features are scaled here and passed
-with ``standardization=False``, and ``regParam = 1 / sum(weights)`` turns
-MLlib's averaged objective into ``0.5 |w|^2 + sum_i weight_i * logloss_i``.
+features). It minimises ``0.5 |w|^2 + sum_i weight_i * logloss_i``; each step of
+the fit is one distributed pass over the rows.
 
 A fitted model is a small table: one row per feature (position, mean, scale,
 coefficient) plus the intercept. Scoring turns that table into one column
@@ -16,13 +15,14 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repflow.operators import newton
 from repflow.schemas import FEATURE_SUFFIXES
 
 KEY = ["session_id", "segment_id", "window_start_s"]
@@ -126,21 +126,11 @@ def fit_classifier(train: DataFrame, max_iter: int = 300, tol: float = 1e-8) ->
         raise ValueError("training set holds a single class")
     means, scales, k = scaler_stats(train)
     names = training_feature_names(train) or [f"f{j}" for j in range(k)]
-    data = train.select(
-        array_to_vector(_zscore(F.col("features"), means, scales)).alias("z"),
-        F.col("label_pushup").cast("double").alias("label"),
-        weight_column(counts).alias("weight"),
-    )
-    n = float(sum(counts.values()))
-    lr = LogisticRegression(
-        featuresCol="z", labelCol="label", weightCol="weight", regParam=1.0 / n,
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        family="binomial",
-    )
-    fitted = lr.fit(data)
-    coef = fitted.coefficients.toArray().tolist()
-    rows = [(names[j], j, means[j], scales[j], float(coef[j])) for j in range(k)]
-    rows.append((INTERCEPT, -1, 0.0, 1.0, float(fitted.intercept)))
+    blocks = newton.pack_rows(train, means, scales, sum(counts.values()))
+    theta = newton.fit(blocks, np.array([counts[0], counts[1]], float), k, max_iter, tol)[0].tolist()
+    blocks.unpersist()
+    rows = [(names[j], j, means[j], scales[j], theta[j + 1]) for j in range(k)]
+    rows.append((INTERCEPT, -1, 0.0, 1.0, theta[0]))
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
@@ -227,60 +217,59 @@ def leave_one_session_out(train: DataFrame, max_iter: int = 300, parallelism: in
     report metrics of the held-out rows (label 1 when probability > 0.5).
 
     A fold whose training or test side holds one class is skipped with NULL
-    ratios, zero counts and a note. The input is cached once; the per-fold
-    fits are independent distributed jobs run concurrently.
+    ratios, zero counts and a note. The input is cached once and the folds share
+    the passes over it; the few folds that can't are fitted one by one.
     """
     spark = train.sparkSession
     if parallelism is None:
         parallelism = min(32, max(1, spark.sparkContext.defaultParallelism))
-    data = train.cache()
-    per_fold = data.groupBy(fold_col, "label_pushup").count().collect()
-    folds = sorted({r[fold_col] for r in per_fold})
+    data = train.withColumn("_fold", F.col(fold_col).cast("string")).cache()
+    counts: dict[str, list[int]] = {}
+    for r in data.groupBy("_fold", "label_pushup").count().collect():
+        counts.setdefault(r["_fold"], [0, 0])[r["label_pushup"]] = r["count"]
+    folds = sorted(counts)
     if len(folds) < 2:
         data.unpersist()
         raise ValueError("leave-one-out needs at least two sessions")
-    totals: dict[int, int] = {}
-    by_fold: dict[str, dict[int, int]] = {}
-    for r in per_fold:
-        totals[r["label_pushup"]] = totals.get(r["label_pushup"], 0) + r["count"]
-        by_fold.setdefault(r[fold_col], {})[r["label_pushup"]] = r["count"]
-
-    def run(fold):
-        test_classes = {k for k, v in by_fold[fold].items() if v > 0}
-        train_classes = {k for k, v in totals.items() if v - by_fold[fold].get(k, 0) > 0}
-        if len(test_classes) < 2 or len(train_classes) < 2:
-            return (fold, None, None, None, None, 0, 0, 0, 0, SKIP_NOTE)
-        model = fit_classifier(data.filter(F.col(fold_col) != fold), max_iter)
-        b, terms = _model_terms(model)
+    totals = [sum(c[label] for c in counts.values()) for label in (0, 1)]
+    fitted = [f for f in folds if all(0 < n < all_n for n, all_n in zip(counts[f], totals))]
+    found = {}
+    if fitted:
+        means, scales, k = scaler_stats(data)
+        blocks = newton.pack_rows(data, means, scales, sum(totals), "_fold")
+        found = newton.leave_out_each(blocks, counts, fitted, k, max_iter)
+        blocks.unpersist()
+
+    def run(fold: str) -> tuple[int, int, int, int]:
+        b, terms = _model_terms(fit_classifier(data.filter(F.col("_fold") != fold), max_iter))
         logit = F.lit(b)
         for j, (_, mean, scale, coef) in enumerate(terms):
             logit = logit + F.lit(coef) * (F.col("features")[j] - F.lit(mean)) / F.lit(scale)
-        pred = F.when(logit > 0, 1).otherwise(0)
-        held = data.filter(F.col(fold_col) == fold).select(
-            F.col("label_pushup").alias("y"), pred.alias("p"))
-        c = held.agg(
-            F.count_if((F.col("p") == 1) & (F.col("y") == 1)).alias("tp"),
-            F.count_if((F.col("p") == 1) & (F.col("y") != 1)).alias("fp"),
-            F.count_if((F.col("p") != 1) & (F.col("y") != 1)).alias("tn"),
-            F.count_if((F.col("p") != 1) & (F.col("y") == 1)).alias("fn"),
-        ).first()
-        tp, fp, tn, fn = (int(c[k]) for k in ["tp", "fp", "tn", "fn"])
-        n = tp + fp + tn + fn
+        hit, y = logit > 0, F.col("label_pushup") == 1
+        return tuple(data.filter(F.col("_fold") == fold).agg(
+            *[F.count_if(c) for c in (hit & y, hit & ~y, ~hit & ~y, ~hit & y)]).first())
+
+    alone = [f for f in fitted if f not in found]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        found.update(zip(alone, pool.map(run, alone)))
+    data.unpersist()
+
+    def metrics(fold: str) -> tuple:
+        if fold not in found:
+            return (fold, None, None, None, None, 0, 0, 0, 0, SKIP_NOTE)
+        tp, fp, tn, fn = found[fold]
         prec = tp / max(tp + fp, 1)
         rec = tp / max(tp + fn, 1)
         f1 = 2 * prec * rec / max(prec + rec, 1e-9)
-        return (fold, (tp + tn) / max(n, 1), prec, rec, f1, tp, fp, tn, fn, "")
+        return (fold, (tp + tn) / max(tp + fp + tn + fn, 1), prec, rec, f1, tp, fp, tn, fn, "")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, folds))
-    data.unpersist()
     schema = T.StructType([
         T.StructField("session", T.StringType()),
         *[T.StructField(c, T.DoubleType()) for c in ["accuracy", "precision", "recall", "f1"]],
         *[T.StructField(c, T.LongType()) for c in ["tp", "fp", "tn", "fn"]],
         T.StructField("note", T.StringType()),
     ])
-    return spark.createDataFrame([(str(r[0]), *r[1:]) for r in results], schema)
+    return spark.createDataFrame([metrics(f) for f in folds], schema)
 
 
 def average_metrics(folds: DataFrame) -> DataFrame:

@@ -105,6 +105,26 @@ def test_metrics_example(spark):
     assert m["ALL"].tp == 79
 
 
+def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
+    w = windows(spark, n=800, sessions=[f"s{i}" for i in range(20)])
+    rows = w.orderBy("window_start_s").collect()
+    X = np.array([[r[c] for c in FEATS] for r in rows])
+    y = np.array([r.label_pushup for r in rows], dtype=float)
+    want = {}
+    for s in {r.session_id for r in rows}:
+        own = np.array([r.session_id == s for r in rows])
+        beta, mu, sd = newton(X[~own], y[~own])
+        hit, real = beta[0] + (X[own] - mu) / sd @ beta[1:] > 0, y[own] == 1
+        want[s] = tuple(int(c.sum()) for c in (hit & real, hit & ~real, ~hit & ~real, ~hit & real))
+
+    def alone(*args):
+        raise AssertionError("a fold was fitted by itself")
+
+    monkeypatch.setattr(M, "fit_classifier", alone)
+    folds = M.leave_one_session_out(M.training_set(w)).collect()
+    assert {r.session: (r.tp, r.fp, r.tn, r.fn) for r in folds} == want
+
+
 def test_leave_one_out_skips_single_class_folds(spark):
     w = windows(spark, sessions=("s1", "s2", "s3"))
     one_class = spark.createDataFrame(
