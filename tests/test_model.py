@@ -125,6 +125,15 @@ def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
     assert {r.session: (r.tp, r.fp, r.tn, r.fn) for r in folds} == want
 
 
+def test_average_needs_no_single_fits(spark, monkeypatch):
+    monkeypatch.setattr(M, "fit_classifier", None)
+    folds = M.leave_one_session_out(M.training_set(
+        windows(spark, n=600, sessions=[f"s{i}" for i in range(15)])))
+    average = M.average_metrics(folds).first()
+    assert average.n_folds == 15
+    assert average.accuracy == pytest.approx(np.mean([r.accuracy for r in folds.collect()]))
+
+
 def test_leave_one_out_skips_single_class_folds(spark):
     w = windows(spark, sessions=("s1", "s2", "s3"))
     one_class = spark.createDataFrame(
