@@ -33,6 +33,19 @@ def test_capture_csv_round_trip(spark, sf001):
             assert abs(x - y) < 1e-9 or (x != x and y != y)
 
 
+def test_short_captures_are_written_by_many_tasks_without_checksum_files(spark):
+    lines = spark.range(400).selectExpr("concat('s', id % 40) as session_id", "id as seq",
+                                        "string(id) as csv_line")
+    folder = tempfile.mkdtemp(prefix="cap-", dir="/tmp")
+    T.write_capture(lines, f"{folder}/out", "n", by="session_id")
+    files = glob.glob(f"{folder}/out/session_id=*/part-*")
+    assert len(files) == 40
+    assert len({os.path.basename(f)[:10] for f in files}) > 4  # the number of the task
+    assert not glob.glob(f"{folder}/out/session_id=*/.*.crc")
+    with open(glob.glob(f"{folder}/out/session_id=s7/part-*")[0], encoding="utf-8") as file:
+        assert file.read().split() == ["n", *(str(n) for n in range(7, 400, 40))]
+
+
 def test_feed_lines_are_valid_json_in_board_order(spark, sf001):
     folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
     out = social.export_leaderboard_feed(spark, sf001, f"{folder}/feed")
