@@ -93,19 +93,20 @@ def read_event_csv(spark: SparkSession, path_glob: str, events_only_folder: bool
     ).filter(F.col("event").isNotNull())
 
 
-def _capture_rows(spark: SparkSession, folder: str, events: bool) -> DataFrame:
-    """``file_name``, ``header`` and ``fields`` of each data line below ``folder``.
+def _capture_rows(files: DataFrame, events: bool) -> DataFrame:
+    """``file_name``, ``header`` and ``fields`` of each data line in the text ``files``.
 
     A capture holds one recording, which the device ends after a minute, so a file is
     read as one row and split there; each file's own first line names its columns.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
-        _source_file().alias("file_name"), F.split("value", "\r?\n").alias("lines"))
-    mine = F.col("file_name").endswith(".events.csv")
+    mine = F.col("_metadata.file_name").endswith(".events.csv")  # other files aren't opened
+    # The header is taken first, or each line would come with a copy of the whole file.
     return (
-        text.where(mine if events else ~mine)
+        files.where(mine if events else ~mine)
+        .select(_source_file().alias("file_name"), F.split("value", "\r?\n").alias("lines"))
         .select("file_name", F.transform(F.split(F.col("lines")[0], ","), lambda c: F.trim(c))
-                .alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+                .alias("header"), F.slice("lines", 2, F.size("lines")).alias("rest"))
+        .select("file_name", "header", F.explode("rest").alias("line"))
         .where("line != ''").select("file_name", "header", F.split("line", ",", -1).alias("fields")))
 
 
@@ -120,10 +121,11 @@ def read_capture_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     def field(name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     host = field("host_ts").try_cast("timestamp_ntz").alias("host_ts")
-    samples = _capture_rows(spark, folder, events=False).select(
+    samples = _capture_rows(files, events=False).select(
         "file_name", host, *(parse_number(field(c)).alias(c) for c in ["device_ts_s", *CHANNELS]))
-    events = _capture_rows(spark, folder, events=True).select(
+    events = _capture_rows(files, events=True).select(
         "file_name", host, F.trim(field("device_ts_ms")).try_cast("bigint").alias("device_ts_ms"),
         field("event").alias("event"), parse_number(field("value")).alias("value"),
         field("state").alias("state")).where("event != ''")

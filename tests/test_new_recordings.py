@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 from collections import Counter
 
 import pytest
@@ -74,6 +75,20 @@ def test_columns_of_capture_files_are_matched_by_name(spark):
         ("session7", None, 12, "RECORDING_START", None, "RECORDING")]
 
 
+def test_lines_of_a_long_capture_do_not_carry_the_whole_file(spark):
+    """The capture is made up; with a copy of it for each line, reading it moves over 100 GB."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/session1.csv", "w") as file:
+        file.write("device_ts_s,tof_mm,note\n")
+        file.writelines(f"{i},{i % 500}.25,{'x' * 60}\n" for i in range(50_000))
+    begun = time.monotonic()
+    samples, events = read_capture_folder(spark, folder)
+    assert samples.agg(F.count("*"), F.sum("device_ts_s"), F.max("tof_mm")).first()[:] == (
+        50_000, 50_000 * 49_999 / 2, 499.25)
+    assert events.count() == 0
+    assert time.monotonic() - begun < 15
+
+
 def test_cleaning_report_equals_the_steps(spark, sf001, stages):
     def counts(df):
         return Counter({r[0]: r[1] for r in df.groupBy("session_id").count().collect()})
