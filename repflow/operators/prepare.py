@@ -128,8 +128,8 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
     segment's first host time, ``dt_s`` is kept only where a grid time hits a
     raw time, and one-row segments pass through. ``sample_hz <= 0`` disables it.
 
-    Each raw row expands to itself plus the grid points between it and the
-    previous raw row, so the merged list is built without a union or join and
+    Neighbours and positions are found among the raw rows, each of which then expands to
+    the grid points since the one before, so the merged list is never built and the result
     stays in the session partitioning.
     """
     if not sample_hz or sample_hz <= 0:
@@ -140,7 +140,7 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
         samples.withColumn("_t_us", to_micros(F.col("t_s")))
         .withColumn("_t0", F.min("t_s").over(_segment()))
         .withColumn("_t0_us", F.min("_t_us").over(_segment()))
-        .withColumn("_n", F.count(F.lit(1)).over(_segment()))
+        .withColumn("_single", F.count(F.lit(1)).over(_segment()) == 1)
         .withColumn("_host0", F.min_by("host_ts", "t_s").over(_segment()))
         .withColumn("_prev_us", F.lag("_t_us").over(order))
     )
@@ -148,41 +148,43 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
     def tick(k):
         return F.round((F.col("_t0") + k / F.lit(hz)) * F.lit(1_000_000.0)).cast("bigint")
 
-    k_lo = F.floor((F.coalesce(F.col("_prev_us"), F.col("_t_us")) - F.col("_t0_us")) * hz / 1e6)
-    k_hi = F.ceil((F.col("_t_us") - F.col("_t0_us")) * hz / 1e6) + 1
-    k_near = F.round((F.col("_t_us") - F.col("_t0_us")) * hz / 1e6).cast("bigint")
-    on_grid = tick(k_near) == F.col("_t_us")
-    # Candidate grid indexes around this row, plus a NULL standing for the raw row itself.
-    ks = F.concat(F.sequence(k_lo.cast("bigint"), k_hi.cast("bigint")),
-                  F.array(F.lit(None).cast("bigint")))
-    lower = F.coalesce(F.col("_prev_us"), F.col("_t_us") - 1)
-    exploded = base.select(
-        "session_id", "segment_id", "_t0", "_t0_us", "_t_us", "_n", "_host0", "host_ts", "t_s",
-        "dt_s", *_DOUBLES, on_grid.alias("_on_grid"), lower.alias("_lower"),
-        F.explode(ks).alias("_k"),
-    ).withColumn("_raw", F.col("_k").isNull()).withColumn(
+    def steps(us: str):
+        return (F.col(us) - F.col("_t0_us")) * hz / 1e6
+
+    # The grid indexes strictly between two raw times; ticks are rounded, so those near an
+    # end are compared with it.
+    low, high = F.floor(steps("_prev_us")), F.ceil(steps("_t_us"))
+    first = low + sum((tick(low + i) <= F.col("_prev_us")).cast("bigint") for i in (0, 1))
+    last = high + 1 - sum((tick(high + i) >= F.col("_t_us")).cast("bigint") for i in (1, 0, -1))
+    ranged = base.withColumn("_first", first).withColumn("_last", last).withColumn(
+        "_between", F.coalesce(F.greatest(F.col("_last") - F.col("_first") + 1, F.lit(0)), F.lit(0))
+    ).withColumn("_pos", F.sum(F.col("_between") + 1).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = _segment().orderBy(F.col("t_s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    own = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
+           for c in _DOUBLES}
+    known = ranged.select(
+        "*", *[F.last(v, ignorenulls=True).over(before).alias(f"_{c}_prev") for c, v in own.items()]
+    ).select("*", *[F.last(v, ignorenulls=True).over(onwards).alias(f"_{c}_next")
+                    for c, v in own.items()])
+
+    # A NULL index stands for the raw row itself, kept where it lies on the grid.
+    none = F.array().cast("array<bigint>")
+    near = F.round(steps("_t_us")).cast("bigint")
+    ks = F.concat(
+        F.when(F.col("_between") > 0, F.sequence("_first", "_last")).otherwise(none),
+        F.when(F.col("_single") | (tick(near) == F.col("_t_us")),
+               F.array(F.lit(None).cast("bigint"))).otherwise(none))
+    points = known.withColumn("_k", F.explode(ks)).withColumn("_raw", F.col("_k").isNull()).withColumn(
         "_g_us", F.when(F.col("_raw"), F.col("_t_us")).otherwise(tick(F.col("_k")))
-    ).filter(
-        # Keep the raw row, and grid points strictly between the previous raw time and this one.
-        F.col("_raw") | ((F.col("_g_us") > F.col("_lower")) & (F.col("_g_us") < F.col("_t_us")))
-    ).withColumn("_grid", F.when(F.col("_raw"), F.col("_on_grid")).otherwise(F.lit(True)))
-
-    fwd = _segment().orderBy("_g_us").rowsBetween(Window.unboundedPreceding, 0)
-    bwd = _segment().orderBy(F.col("_g_us").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    pos = F.row_number().over(_segment().orderBy("_g_us"))
-    with_pos = exploded.withColumn("_pos", pos)
-
-    filled = []
-    for c in _DOUBLES:
-        own = F.when(F.col("_raw") & F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"),
-                                                                    F.col(c).alias("v")))
-        filled.append(F.last(own, ignorenulls=True).over(fwd).alias(f"_{c}_prev"))
-        filled.append(F.last(own, ignorenulls=True).over(bwd).alias(f"_{c}_next"))
-    interp = with_pos.select("*", *filled)
+    ).withColumn("_at", F.when(F.col("_raw"), F.col("_pos")).otherwise(
+        F.col("_pos") - 1 - (F.col("_last") - F.col("_k"))))
 
     def value(c: str):
         p, n = F.col(f"_{c}_prev"), F.col(f"_{c}_next")
-        frac = (F.col("_pos") - p["p"]).cast("double") / (n["p"] - p["p"]).cast("double")
+        frac = (F.col("_at") - p["p"]).cast("double") / (n["p"] - p["p"]).cast("double")
         return (
             F.when(F.col("_raw") & F.col(c).isNotNull(), F.col(c))
             .when(p.isNotNull() & n.isNotNull(), p["v"] + (n["v"] - p["v"]) * frac)
@@ -190,17 +192,15 @@ def resample(samples: DataFrame, sample_hz: float = 10.0) -> DataFrame:
             .otherwise(n["v"])
         )
 
-    single = F.col("_n") == 1
     host = F.expr("timestampadd(MICROSECOND, _g_us - _t0_us, _host0)")
-    out = interp.filter(F.col("_grid") | single).select(
+    return points.select(
         "session_id",
         "segment_id",
-        F.when(single, F.col("host_ts")).otherwise(host).alias("host_ts"),
+        F.when(F.col("_single"), F.col("host_ts")).otherwise(host).alias("host_ts"),
         *[value(c).alias(c) for c in _DOUBLES],
-        F.when(single, F.col("t_s")).otherwise(F.col("_g_us") / F.lit(1_000_000.0)).alias("t_s"),
+        F.when(F.col("_single"), F.col("t_s")).otherwise(F.col("_g_us") / F.lit(1_000_000.0)).alias("t_s"),
         F.when(F.col("_raw"), F.col("dt_s")).alias("dt_s"),
     )
-    return out
 
 
 def add_magnitudes(samples: DataFrame) -> DataFrame:

@@ -171,3 +171,15 @@ def test_prepared_samples_are_on_the_grid(spark, sf001):
             assert b - a == pytest.approx(0.1, abs=2e-6)
     assert not any(math.isnan(v) for r in prepared.select("tof_mm").collect()
                    for v in [r.tof_mm] if v is not None)
+
+
+def test_resampling_finds_neighbours_before_it_adds_grid_points(spark):
+    """So that only raw rows are sorted and searched, not the longer merged list."""
+    names = ["device_ts_s", "t_s", "dt_s", "tof_mm", "ax", "ay", "az", "gx", "gy", "gz"]
+    samples = spark.range(3).selectExpr("'s' as session_id", "0L as segment_id",
+                                        "timestamp_ntz'2026-01-01' as host_ts",
+                                        *(f"id / 4D as {n}" for n in names))
+    out = P.resample(samples, 10.0)
+    assert [r["t_s"] for r in out.orderBy("t_s").collect()] == [0.0, 0.1, 0.2, 0.3, 0.4, 0.5]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")
