@@ -17,9 +17,12 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,9 +34,12 @@ BLOCK = 1024
 SEGMENT = 1 << 16  # ids after which a segment ends with its document
 PERCENTILE = 99
 END_ID = 2
-KNOWN_WORDS = 500_000
+KNOWN_PARTS = 700_000
+BATCH_CHARS = 1 << 24  # of texts encoded together, unless one is longer
 #: How lower-case vocabularies without white space split a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The characters that stand for bytes beyond ASCII in vocabularies over bytes.
+BYTE_LEVEL = {byte: 256 + 33 + i for i, byte in enumerate([*range(127, 161), 173])}
 HEAD = "<IHHB"  # least id, number of ids, number of exceptions, width
 SCHEMA = ("shard int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
           "block_starts array<bigint>, blocks binary")
@@ -69,28 +75,61 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-class Words(dict):
-    """Ids by word, as bytes; a new word is encoded when it is first looked up."""
+class Parts(dict):
+    """Ids by part of a word, as bytes; a new part is encoded when it is first looked up."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.plain = re.compile(SPLIT.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if text.isascii() and text.isprintable():  # nothing to normalise but the case
-            ids = [token.id for part in self.plain.findall(text.lower())
-                   for token in self.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        if len(self) >= KNOWN_WORDS:
+    def __init__(self, model):
+        self.model = model
+
+    def __missing__(self, part: str) -> bytes:
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LEVEL)
+        if len(self) >= KNOWN_PARTS:
             self.clear()
-        found = self[word] = array("I", ids).tobytes()
+        found = self[part] = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
         return found
 
 
+class Words:
+    """Encodes texts word by word, each different word of a batch once.
+
+    Many words are new only by the punctuation after them, so their parts are kept.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.parts = tokenizer, Parts(tokenizer.model)
+        # The letters and the numbers below U+0100, in lower case.
+        self.split = re.compile(SPLIT.replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(
+            r"\p{N}", "0-9²³¹¼-¾")).findall
+
+    def word_ids(self, word: str) -> bytes:
+        if not word.isprintable() or not word.isascii() and max(word) > "ÿ":
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        word = word.lower()  # there is nothing else to normalise
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            return b"".join([self.parts[part] for part in self.split(word)])
+        if letters == word:
+            return self.parts[word]
+        return self.parts[letters] + self.parts[word[len(letters):]]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        texts = pa.array(texts, pa.string())
+        texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        one_list = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        found = [self.word_ids(word) for word in pc.binary_join(one_list, " ")[0].as_py().split(" ")]
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(
+            pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.uint32))
+        ).take(coded.indices)
+        ends = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        ids = ids.flatten().to_numpy()
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+
 def text_encoder(specification: str):
-    """A function from UTF-8 to its ids as bytes, for the content of a ``tokenizer.json``."""
+    """A function from texts to the ids of each as bytes, for the content of a ``tokenizer.json``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -99,11 +138,9 @@ def text_encoder(specification: str):
     parts = json.loads(specification)
     if (json.dumps(SPLIT) in json.dumps(parts["pre_tokenizer"])
             and "Lowercase" in json.dumps(parts["normalizer"])):
-        words = Words(tokenizer)
-        return lambda raw: b"".join(map(words.__getitem__, (
-            raw.lower() if raw.isascii() else raw).split()))
-    return lambda raw: array("I", tokenizer.encode(
-        raw.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        return Words(tokenizer)
+    return lambda texts: [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                          for text in texts]
 
 
 def segment_row(shard: int, start: int, docs: list[tuple]) -> tuple:
@@ -132,19 +169,20 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Kept in the broadcast dictionary, the known words serve a worker's next tasks too.
+        # Kept in the broadcast dictionary, the known parts serve a worker's next tasks too.
         if "encoder" not in shared.value:
             shared.value["encoder"] = text_encoder(shared.value["specification"])
         encoder, shard = shared.value["encoder"], TaskContext.get().partitionId()
         start, size, held = 0, 0, []
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                raw = encoder((text or "").encode("utf-8", "replace")) + end
-                held.append((None if pd.isna(doc) else int(doc), raw))
-                size += len(raw) // 4
-                if size >= SEGMENT:
-                    yield pd.DataFrame([segment_row(shard, start, held)], columns=names)
-                    start, size, held = start + size, 0, []
+            batch["text"] = batch["text"].fillna("")
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BATCH_CHARS):
+                for doc, ids in zip(part["doc_id"].astype(object), encoder(part["text"].tolist())):
+                    held.append((None if pd.isna(doc) else int(doc), ids + end))
+                    size += len(ids) // 4 + 1
+                    if size >= SEGMENT:
+                        yield pd.DataFrame([segment_row(shard, start, held)], columns=names)
+                        start, size, held = start + size, 0, []
         if held:
             yield pd.DataFrame([segment_row(shard, start, held)], columns=names)
 

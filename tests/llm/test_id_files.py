@@ -53,6 +53,34 @@ def test_files_hold_the_library_ids_in_order(spark, name):
     assert got == want
 
 
+def word_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_words_that_differ_by_punctuation_or_case_are_encoded_once():
+    encode, seen = id_files.text_encoder(word_tokenizer()), []
+
+    class Model:
+        def tokenize(self, text, real=encode.parts.model):
+            seen.append(text)
+            return real.tokenize(text)
+
+    encode.parts.model = Model()
+    encode(["Dogs run. dogs, run!", "DOGS\tété, Été."])
+    encode(["(dogs) run, été!"])
+    assert len(seen) == len(set(seen)) and seen.count("dogs") == seen.count("run") == 1
+
+
+def test_all_latin_characters_have_the_library_ids():
+    own = Tokenizer.from_str(word_tokenizer())
+    texts = [before + chr(i) + after for i in range(0x180) for before in ("", "x", "J")
+             for after in ("", "e, b", "\u0301x", "\u030c", "'S", "9")]
+    got = id_files.text_encoder(word_tokenizer())(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        own.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_equal_and_missing_ids_are_documents_of_their_own(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, "c")], "doc_id bigint, text string")
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ids"
