@@ -152,12 +152,40 @@ def _gradients(blocks: DataFrame, thetas: np.ndarray, weights: np.ndarray) -> np
     return out
 
 
+def _reach(blocks: DataFrame, root: np.ndarray) -> float:
+    """The greatest length of ``root @ x`` over all rows."""
+    def longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"reach": [max(
+            (np.sqrt(((_matrix(x, len(root)) @ root.T) ** 2).sum(1).max())
+             for batch in batches for x in batch["x"]), default=0.0)]})
+
+    return blocks.select("x").mapInPandas(longest, "reach double").agg(F.max("reach")).first()[0]
+
+
+def _distance_left(change: np.ndarray, curve: np.ndarray, root: np.ndarray, reach: float) -> float:
+    """How far, at most, the optimum lies from the end of a Newton step, in the norm of ``curve``.
+
+    A logistic curvature changes by a factor of at most ``exp(t)`` where the logit moves by
+    ``t``, and no row's logit moves by more than ``reach`` times the step's length in the norm
+    that ``root`` inverts. Infinite if the step is too long to tell.
+    """
+    scaled = root @ curve @ root.T
+    moved = reach * np.linalg.norm(np.linalg.solve(root.T, change))
+    if not 0 < moved < 1:
+        return 0.0 if moved == 0 else np.inf
+    reach /= np.sqrt(np.linalg.eigvalsh(scaled)[0])
+    slope = (np.expm1(moved) - moved) / moved * np.sqrt(change @ curve @ change)
+    part = reach * slope * np.exp(moved)
+    return -np.log1p(-part) / reach if part < 1 else np.inf
+
+
 def leave_out_each(blocks: DataFrame, counts: dict[str, tuple[int, int]], folds: list[str], k: int,
                    max_iter: int, tol: float = 1e-8) -> dict[str, tuple[int, int, int, int]]:
     """Fit without each of ``folds`` and count its own rows: tp, fp, tn and fn.
 
     ``blocks`` hold z-scores over all rows and ``counts`` the rows of label 0 and 1 of every
-    fold. A fold is done when its last step is too small to turn any of its labels. Folds
+    fold. A fold is done when what is left to its optimum can't turn any of its labels; most
+    are after one step, which needs no pass of their own over all rows. Folds
     that take several blocks, hold nearly all of a feature's spread or don't settle are
     left out of the result.
     """
@@ -165,6 +193,9 @@ def leave_out_each(blocks: DataFrame, counts: dict[str, tuple[int, int]], folds:
     start, gradient, hessian = fit(blocks, total, k, max_iter, tol)
     plain = 4 * class_sums(blocks, np.zeros(k + 1))[2].sum(0)  # of all products of two columns
     all_sums, all_squares = plain[0], plain.diagonal()
+    root = np.linalg.inv(np.linalg.cholesky(
+        np.tensordot(class_weights(total), hessian, 1) + np.diag(np.r_[0.0, np.ones(k)])))
+    reach = _reach(blocks, root)
     open_folds = [f for f in folds if sum(counts[f]) <= BLOCK_ROWS]
     thetas = np.tile(start, (len(open_folds), 1))
     weights = class_weights(total - np.array([counts[f] for f in open_folds]).reshape(-1, 2))
@@ -196,8 +227,13 @@ def leave_out_each(blocks: DataFrame, counts: dict[str, tuple[int, int]], folds:
                     change = np.linalg.solve(curve, sums[i] + spread * theta - (
                         weight * (_sigmoid(x @ theta) - y)) @ x)
                     move, logit = np.abs(x @ change), x @ (theta - change)
-                    sure = move.max() <= moved[i] / 2 < np.inf and (
-                        move <= np.maximum(tol, np.abs(logit) / 10)).all()
+                    if moved[i] == np.inf:  # the first step, from where the curve is exact
+                        left = _distance_left(change, curve, root, reach)
+                        length = np.sqrt((x * np.linalg.solve(curve, x.T).T).sum(1))
+                        sure = left < np.inf and (np.abs(logit) > left * length + tol).all()
+                    else:
+                        sure = move.max() <= moved[i] / 2 and (
+                            move <= np.maximum(tol, np.abs(logit) / 10)).all()
                     hit = logit > 0
                     out.append((i, (theta - change).tobytes(), float(move.max()), bool(sure),
                                 [int(c.sum()) for c in (hit & (y == 1), hit & (y == 0),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repflow.operators import model as M
+from repflow.operators import newton as N
 
 FEATS = ["a_mean", "b_std", "c_max"]
 
@@ -105,8 +106,8 @@ def test_metrics_example(spark):
     assert m["ALL"].tp == 79
 
 
-def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
-    w = windows(spark, n=800, sessions=[f"s{i}" for i in range(20)])
+def single_fits(w):
+    """Hits and misses of each session's rows with a fit on the others of its own."""
     rows = w.orderBy("window_start_s").collect()
     X = np.array([[r[c] for c in FEATS] for r in rows])
     y = np.array([r.label_pushup for r in rows], dtype=float)
@@ -116,6 +117,12 @@ def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
         beta, mu, sd = newton(X[~own], y[~own])
         hit, real = beta[0] + (X[own] - mu) / sd @ beta[1:] > 0, y[own] == 1
         want[s] = tuple(int(c.sum()) for c in (hit & real, hit & ~real, ~hit & ~real, ~hit & real))
+    return want
+
+
+def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
+    w = windows(spark, n=800, sessions=[f"s{i}" for i in range(20)])
+    want = single_fits(w)
 
     def alone(*args):
         raise AssertionError("a fold was fitted by itself")
@@ -125,6 +132,20 @@ def test_folds_share_passes_and_equal_single_fits(spark, monkeypatch):
     assert {r.session: (r.tp, r.fp, r.tn, r.fn) for r in folds} == want
 
 
+def test_most_folds_are_done_without_gradients_over_all_rows(spark, monkeypatch):
+    w = windows(spark, n=4000, sessions=[f"s{i}" for i in range(40)])
+    passed, gradients = [], N._gradients
+
+    def counted(blocks, thetas, weights):
+        passed.append(len(thetas))
+        return gradients(blocks, thetas, weights)
+
+    monkeypatch.setattr(N, "_gradients", counted)
+    folds = M.leave_one_session_out(M.training_set(w)).collect()
+    assert {r.session: (r.tp, r.fp, r.tn, r.fn) for r in folds} == single_fits(w)
+    assert sum(passed) < 20
+
+
 def test_average_needs_no_single_fits(spark, monkeypatch):
     monkeypatch.setattr(M, "fit_classifier", None)
     folds = M.leave_one_session_out(M.training_set(
